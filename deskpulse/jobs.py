@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.models import SupportModels
-from deskpulse.operators import identity, marts
+from deskpulse.operators import diagnostics, identity, marts, quality, reports
 from deskpulse.session import use_utc
 from deskpulse.sources.tables import read_raw_tables
 
@@ -81,3 +81,139 @@ def fund_close_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pressure_window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = models_for(spark, tables_dir)
     return marts.pressure_window_sweep(m.stg_fund_closes, m.tickets_resolved)
+
+
+# --- reports -------------------------------------------------------------------
+
+
+def top_investors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_investors(models_for(spark, tables_dir).investor_support_activity)
+
+
+def segment_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.segment_demand(models_for(spark, tables_dir).investor_support_activity)
+
+
+def pressure_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.pressure_calendar(models_for(spark, tables_dir).fund_close_pressure)
+
+
+def live_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.live_workload(models_for(spark, tables_dir).tickets_resolved)
+
+
+def rm_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return reports.rm_workload(m.tickets_resolved, m.investors_enriched, m.stg_relationship_managers)
+
+
+def rm_support_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return reports.rm_support_mart(m.tickets_resolved, m.investors_enriched, m.stg_relationship_managers)
+
+
+def requester_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.requester_summary(models_for(spark, tables_dir).tickets_resolved)
+
+
+def top_requesters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_requesters(models_for(spark, tables_dir).tickets_resolved)
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return reports.null_profile(m.stg_tickets, m.investors_enriched)
+
+
+def kyc_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.kyc_distribution(models_for(spark, tables_dir).stg_entities)
+
+
+def partner_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.partner_label_variants(models_for(spark, tables_dir).stg_tickets)
+
+
+def tag_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.tag_ticket_counts(models_for(spark, tables_dir).stg_tickets)
+
+
+def partner_support_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return reports.partner_support_summary(m.tickets_resolved, m.stg_entities, m.stg_relationship_managers)
+
+
+def daily_ticket_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return reports.daily_ticket_volume(m.stg_tickets, m.stg_fund_closes)
+
+
+def weekly_volume_vs_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return reports.weekly_volume_vs_closes(m.stg_tickets, m.stg_fund_closes)
+
+
+def resolution_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.resolution_sla_breaches(models_for(spark, tables_dir).tickets_resolved)
+
+
+def kyc_ticket_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return reports.kyc_ticket_demand(m.tickets_resolved, m.stg_entities)
+
+
+def unknown_requester_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return reports.unknown_requester_domains(m.tickets_resolved, m.stg_investors, m.stg_relationship_managers)
+
+
+# --- diagnostics -----------------------------------------------------------------
+
+
+def duplicate_ticket_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.duplicate_ticket_ids(models_for(spark, tables_dir).raw.tickets)
+
+
+def email_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return diagnostics.email_collision_report(m.stg_investors, m.stg_relationship_managers, m.stg_tickets)
+
+
+def orphan_investors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return diagnostics.orphan_investors(m.stg_investors, m.stg_entities, m.stg_partners, m.tickets_resolved)
+
+
+def dangling_rm_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return diagnostics.dangling_rm_references(m.stg_investors, m.stg_relationship_managers)
+
+
+def rms_without_investors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return diagnostics.rms_without_investors(m.tickets_resolved, m.investors_enriched, m.stg_relationship_managers)
+
+
+def grain_guards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return diagnostics.grain_guards(
+        m.stg_investors, m.investors_enriched, m.investor_support_activity, m.stg_fund_closes, m.fund_close_pressure
+    )
+
+
+# --- data checks -----------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique(models_for(spark, tables_dir).relation)
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_not_null(models_for(spark, tables_dir).relation)
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_accepted_values(models_for(spark, tables_dir).relation)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(models_for(spark, tables_dir).relation)
