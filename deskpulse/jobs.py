@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.models import SupportModels
 from deskpulse.operators import diagnostics, identity, marts, quality, reports
-from deskpulse.session import use_utc
+from deskpulse.plans import build, loading
+from deskpulse.session import run_folder, use_utc
+from deskpulse.sources.warehouse import Warehouse
 from deskpulse.sources.tables import read_raw_tables
 
 
@@ -217,3 +219,69 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(models_for(spark, tables_dir).relation)
+
+
+# --- loading, publishing and building -----------------------------------------------
+
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, run_folder(spark, "warehouse"))
+
+
+def load_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the six raw tables twice from the given tables; report the published row counts."""
+    m = models_for(spark, tables_dir)
+    wh = _warehouse(spark)
+    loading.load_replace(m.raw.by_name(), wh)
+    return loading.load_replace(m.raw.by_name(), wh)
+
+
+def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.load_report(models_for(spark, tables_dir).raw.by_name())
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build.publish_views(models_for(spark, tables_dir))
+
+
+def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    wh = _warehouse(spark)
+    build.publish_marts(m, wh)
+    return build.publish_marts(m, wh)
+
+
+def investor_support_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = build.write_mart(models_for(spark, tables_dir), "investor_support_activity", _warehouse(spark))
+    return table.select(
+        "investor_id",
+        "direct_tickets",
+        "rm_raised_tickets",
+        "total_tickets",
+        "open_tickets",
+        "resolved_tickets",
+        "avg_resolution_hours",
+        "avg_resolution_hours_label",
+    )
+
+
+def fund_close_pressure_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = build.write_mart(models_for(spark, tables_dir), "fund_close_pressure", _warehouse(spark))
+    return table.select(
+        "close_id",
+        "tickets_in_28d_pre_close",
+        "urgent_tickets_in_28d_pre_close",
+        "high_priority_tickets_in_28d_pre_close",
+        "investor_tickets_in_28d_pre_close",
+        "rm_tickets_in_28d_pre_close",
+        "pre_close_pressure_rating",
+    )
+
+
+def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build.warehouse_build(models_for(spark, tables_dir), _warehouse(spark))
+
+
+def rebuild_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A build stopped part way through staging, then run again to the end."""
+    return build.rebuild_after_stop(models_for(spark, tables_dir), _warehouse(spark), stop_at="stg_entities")
