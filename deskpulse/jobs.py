@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.models import SupportModels
-from deskpulse.operators import diagnostics, identity, marts, quality, reports
-from deskpulse.plans import build, loading
+from deskpulse.operators import approx, diagnostics, forecast, identity, labels, marts, quality, reports
+from deskpulse.plans import build, incremental, loading
 from deskpulse.session import run_folder, use_utc
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.sources.tables import read_raw_tables
@@ -285,3 +285,33 @@ def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A build stopped part way through staging, then run again to the end."""
     return build.rebuild_after_stop(models_for(spark, tables_dir), _warehouse(spark), stop_at="stg_entities")
+
+
+# --- current state, approximations, forecast, label resolution -------------------------
+
+
+def ticket_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current version per ticket id from the repeated rows of the ticket export."""
+    return incremental.current_ticket_state(models_for(spark, tables_dir).stg_tickets)
+
+
+def approx_requester_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_requester_summary(models_for(spark, tables_dir).tickets_resolved)
+
+
+def approx_resolution_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_resolution_percentiles(models_for(spark, tables_dir).tickets_resolved)
+
+
+def approx_top_requesters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_requesters(models_for(spark, tables_dir).stg_tickets)
+
+
+def close_pressure_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return forecast.close_pressure_forecast(m.stg_fund_closes, m.tickets_resolved)
+
+
+def partner_label_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return labels.partner_label_resolution(m.stg_tickets, m.stg_partners)
