@@ -3,7 +3,8 @@
 ``SupportModels`` builds each relation lazily, once, and shares it between the
 relations that need it, so a job that asks for one mart only plans the models
 upstream of it. Hot-key detection (one frequent-items pass per large input)
-also runs only when a relation that needs it is first asked for.
+and directory size checks also run only when a relation that needs them is
+first asked for.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from deskpulse.sources.tables import RawTables
 class SupportModels:
     """Lazy staging, intermediate and mart relations of one set of raw tables."""
 
-    def __init__(self, raw: RawTables, salt_hot_keys: bool = True):
+    def __init__(self, raw: RawTables):
         self.raw = raw
-        self.salt_hot_keys = salt_hot_keys
 
     # staging
     @cached_property
@@ -56,7 +56,6 @@ class SupportModels:
             self.stg_entities,
             self.stg_partners,
             self.stg_relationship_managers,
-            hot=None if self.salt_hot_keys else {},
         )
 
     @cached_property
@@ -65,7 +64,6 @@ class SupportModels:
             self.stg_tickets,
             self.stg_investors,
             self.stg_relationship_managers,
-            hot_emails=None if self.salt_hot_keys else [],
         )
 
     # marts and their steps

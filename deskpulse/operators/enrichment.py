@@ -2,9 +2,9 @@
 
 Inner joins to entities and partners drop investors whose entity or partner is
 missing; the RM join is a left join, so a dangling RM id is kept with a null
-name and email. Partners are a small fixed directory and are broadcast after a
-size check; the investor side is salted on entities and RMs that manage a
-large share of investors.
+name and email. Each directory is broadcast after a size check; beyond that
+size the investor side is salted on entities and RMs that hold a large share
+of investors.
 """
 
 from __future__ import annotations
@@ -12,13 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import (
-    DEFAULT_HOT_SHARE,
-    broadcast_if_small,
-    default_salts,
-    hot_keys_by_column,
-    skew_join,
-)
+from deskpulse.operators.joins import DIRECTORY_BROADCAST_MAX_ROWS, broadcast_if_small, directory_join
 from deskpulse.operators.staging import STAGING_CTES_SQL
 
 # Broadcast the partner directory only up to this many rows.
@@ -50,12 +44,14 @@ def investors_enriched(
     stg_partners: DataFrame,
     stg_rms: DataFrame,
     hot: dict[str, list] | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
+    max_broadcast_rows: int = DIRECTORY_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """One row per investor with an existing entity whose partner exists, in model column order."""
-    if hot is None:
-        hot = hot_keys_by_column(stg_investors, ["entity_id", "relationship_manager_id"], hot_share)
-    salts = default_salts(int(stg_investors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """One row per investor with an existing entity whose partner exists, in model column order.
+
+    ``hot`` may give the investors' hot entity and RM ids for the salted path;
+    it is only used when a directory is too large to broadcast.
+    """
+    hot = hot or {}
     investors = stg_investors.select(
         "investor_id",
         "user_id",
@@ -78,19 +74,19 @@ def investors_enriched(
         F.col("email").alias("relationship_manager_email"),
     )
     seed = ["investor_id"]
-    with_entity = skew_join(
-        investors, entities, "inv_entity_id", "entity_id", "inner", hot.get("entity_id", []), salts, seed
+    with_entity = directory_join(
+        investors, entities, "inv_entity_id", "entity_id", "inner", seed, hot.get("entity_id"), max_broadcast_rows
     )
     with_partner = with_entity.join(partners, with_entity["entity_partner_id"] == partners["partner_id"], "inner")
-    with_rm = skew_join(
+    with_rm = directory_join(
         with_partner,
         rms,
         "relationship_manager_id",
         "rm_id",
         "left",
-        hot.get("relationship_manager_id", []),
-        salts,
         seed,
+        hot.get("relationship_manager_id"),
+        max_broadcast_rows,
     )
     return with_rm.select(*ENRICHED_COLUMNS)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import DEFAULT_HOT_SHARE, default_salts, hot_keys, skew_join
+from deskpulse.operators.joins import DEFAULT_HOT_SHARE, DIRECTORY_BROADCAST_MAX_ROWS, directory_join
 from deskpulse.operators.staging import STAGING_CTES_SQL
 
 INVESTOR = "investor"
@@ -78,27 +78,25 @@ def tickets_resolved(
     stg_rms: DataFrame,
     hot_emails: list | None = None,
     hot_share: float = DEFAULT_HOT_SHARE,
+    max_broadcast_rows: int = DIRECTORY_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """One row per (ticket row, matching directory row); unmatched tickets once as ``unknown``.
 
-    ``hot_emails`` are sender addresses to salt; when None they are found with
-    one frequent-items pass over the tickets. Pass ``[]`` to skip salting
-    (small inputs, streams).
+    The email directory is broadcast when it has at most ``max_broadcast_rows``
+    rows; otherwise the tickets' hot sender addresses are salted. ``hot_emails``
+    gives them; when None they are found with one frequent-items pass.
     """
-    if hot_emails is None:
-        hot_emails = hot_keys(stg_tickets, "requester_email", hot_share)
-    spark = stg_tickets.sparkSession
-    salts = default_salts(int(spark.conf.get("spark.sql.shuffle.partitions")))
     directory = requester_directory(stg_investors, stg_rms)
-    joined = skew_join(
+    joined = directory_join(
         stg_tickets,
         directory,
         "requester_email",
         _DIR_EMAIL,
         "left",
-        hot_emails,
-        salts,
         ["ticket_id", "created_at", "resolved_at", "status", "subject"],
+        hot=hot_emails,
+        max_broadcast_rows=max_broadcast_rows,
+        hot_share=hot_share,
     )
     return joined.select(
         *STG_TICKET_COLUMNS,

@@ -2,11 +2,13 @@
 
 Support traffic is heavily skewed: one relationship manager's address can send
 a tenth (or a third) of all tickets. A plain shuffle join sends every row of
-such a key to one task. ``skew_join`` finds the hot keys first with a one-pass
-frequent-items sketch (its result is bounded by ``1 / min_share`` keys), then
-spreads the hot keys' rows of the large side over ``salts`` buckets and copies
-the matching rows of the other side into every bucket. Cold keys keep bucket 0
-and are joined exactly as before, so the result is the plain join's result.
+such a key to one task. ``directory_join`` first checks the directory's size:
+a small directory is broadcast, which never shuffles the large side. Beyond
+that size, ``skew_join`` finds the hot keys with a one-pass frequent-items
+sketch (its result is bounded by ``1 / min_share`` keys), spreads the hot keys'
+rows of the large side over ``salts`` buckets and copies the matching rows of
+the other side into every bucket. Cold keys keep bucket 0 and are joined
+exactly as before, so the result is the plain join's result.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ DEFAULT_HOT_SHARE = 0.01
 MAX_SALTS = 1024
 SALT_COL = "__salt"
 
+# Directories (emails, entities, RMs) are broadcast up to this many rows; about
+# 150 bytes a row keeps the broadcast under some 40 MB.
+DIRECTORY_BROADCAST_MAX_ROWS = 250_000
+
 
 def hot_keys_by_column(df: DataFrame, keys: list[str], min_share: float = DEFAULT_HOT_SHARE) -> dict[str, list]:
     """For each column in ``keys``, the values that may hold at least ``min_share`` of the rows.
@@ -78,11 +84,41 @@ def skew_join(
     return big_salted.join(small_salted, cond, how).drop(SALT_COL, SALT_COL + "_r")
 
 
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def directory_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_key: str,
+    small_key: str,
+    how: str,
+    salt_seed_cols: list[str],
+    hot: list | None = None,
+    max_broadcast_rows: int = DIRECTORY_BROADCAST_MAX_ROWS,
+    hot_share: float = DEFAULT_HOT_SHARE,
+) -> DataFrame:
+    """Join a large fact side to a keyed directory, safe against hot keys.
+
+    A directory of at most ``max_broadcast_rows`` rows (checked with a count on
+    the small side) is broadcast: no shuffle of the large side, so no skew.
+    A larger directory is shuffle-joined with the large side's hot keys salted;
+    ``hot`` may give them, else one frequent-items pass finds them.
+    """
+    if row_count_at_most(small, max_broadcast_rows):
+        return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
+    if hot is None:
+        hot = hot_keys(big, big_key, hot_share)
+    salts = default_salts(int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return skew_join(big, small, big_key, small_key, how, hot, salts, salt_seed_cols)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 
     Runs a count; use it for inputs whose size is bounded by their nature
     (partners, distinct calendar days) but still not trusted blindly.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
