@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 # Accepted ticket time text: date, space or T, time, optional fraction of a
 # second, optional Z or +HH:MM / -HH:MM offset.
 TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -29,9 +28,10 @@ def parse_utc_timestamp(c: Column | str, what: str = "timestamp") -> Column:
     the result does not depend on ``spark.sql.session.timeZone``.
     """
     raw = _col(c)
-    zoned = F.when(raw.rlike(_OFFSET_PATTERN), raw).otherwise(F.concat(raw, F.lit("Z")))
+    has_offset = raw.endswith("Z") | F.substring(raw, -6, 1).isin("+", "-")
+    zoned = F.when(has_offset, raw).otherwise(F.concat(raw, F.lit("Z")))
     parsed = zoned.try_cast("timestamp")
-    bad = raw.isNotNull() & (~raw.rlike(TIMESTAMP_TEXT_PATTERN) | parsed.isNull())
+    bad = raw.isNotNull() & (parsed.isNull() | ~raw.rlike(TIMESTAMP_TEXT_PATTERN))
     return F.when(bad, F.raise_error(F.concat(F.lit(f"unreadable {what} text: "), raw))).otherwise(parsed)
 
 

@@ -19,8 +19,9 @@ from deskpulse.sources.tables import read_raw_tables
 
 
 def models_for(spark: SparkSession, tables_dir: str) -> SupportModels:
+    """The models over the raw tables of ``tables_dir``, tickets spread over all cores."""
     use_utc(spark)
-    return SupportModels(read_raw_tables(spark, tables_dir))
+    return SupportModels(read_raw_tables(spark, tables_dir, spark.sparkContext.defaultParallelism))
 
 
 def stg_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.metrics import count_where
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -85,48 +84,51 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def unique_violations(df: DataFrame, check: Check) -> DataFrame:
-    """Non-null values occurring on two or more rows: (model, column_name, value, occurrences)."""
-    c = F.col(check.column)
-    return (
-        df.where(c.isNotNull())
-        .groupBy(c.alias("v"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") >= 2)
-        .select(
-            F.lit(check.model).alias("model"),
-            F.lit(check.column).alias("column_name"),
-            F.col("v").cast("string").alias("value"),
-            "occurrences",
-        )
-    )
-
-
-def accepted_value_violations(df: DataFrame, check: Check) -> DataFrame:
-    """Non-null values outside the accepted set: (model, column_name, value, occurrences)."""
-    c = F.col(check.column)
-    return (
-        df.where(c.isNotNull() & ~c.isin(*check.accepted))
-        .groupBy(c.alias("v"))
+_CHECK = "check_no"
+_VALUE = "value"
+_NULL_MARK = "null"
+
+
+def check_counts(df: DataFrame, model: str) -> DataFrame:
+    """All declared checks of one relation from one scan and one aggregate.
+
+    Each row emits one ``(check, value)`` pair per check: the column's value as
+    text for unique and accepted-values checks, a marker for a null in a
+    not-null check, nothing otherwise. Counting the pairs (combined map-side)
+    gives value frequencies, violations and null counts together.
+    Returns (model, column_name, check_type, value, occurrences).
+    """
+    checks = checks_for(model)
+    pairs = []
+    for i, c in enumerate(checks):
+        col = F.col(c.column)
+        value = F.when(col.isNull(), F.lit(_NULL_MARK)) if c.kind == NOT_NULL else col.cast("string")
+        pairs.append(F.struct(F.lit(i).alias(_CHECK), value.alias(_VALUE)))
+    counted = (
+        df.select(F.explode(F.array(*pairs)).alias("p"))
+        .where(F.col(f"p.{_VALUE}").isNotNull())
+        .groupBy(F.col(f"p.{_CHECK}").alias(_CHECK), F.col(f"p.{_VALUE}").alias(_VALUE))
         .agg(F.count(F.lit(1)).alias("occurrences"))
-        .select(
-            F.lit(check.model).alias("model"),
-            F.lit(check.column).alias("column_name"),
-            F.col("v").cast("string").alias("value"),
-            "occurrences",
-        )
     )
-
-
-def null_counts(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
-    """Null rows per column of one relation, from one aggregate: (model, column_name, null_rows)."""
-    agg = df.agg(*[count_where(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
-    per_col = F.explode(
-        F.array(
-            *[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_rows")) for i, c in enumerate(columns)]
-        )
+    meta = F.create_map(
+        *[x for i, c in enumerate(checks) for x in (F.lit(i), F.struct(F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_type")))]
+    )[F.col(_CHECK)]
+    violating = F.lit(False)
+    for i, c in enumerate(checks):
+        if c.kind == UNIQUE:
+            bad = F.col("occurrences") >= 2
+        elif c.kind == ACCEPTED_VALUES:
+            bad = ~F.col(_VALUE).isin(*c.accepted)
+        else:
+            bad = F.lit(True)
+        violating = F.when(F.col(_CHECK) == i, bad).otherwise(violating)
+    return counted.where(violating).select(
+        F.lit(model).alias("model"),
+        meta["column_name"].alias("column_name"),
+        meta["check_type"].alias("check_type"),
+        _VALUE,
+        "occurrences",
     )
-    return agg.select(per_col.alias("x")).select(F.lit(model).alias("model"), "x.column_name", "x.null_rows")
 
 
 def _models_in_order() -> list[str]:
@@ -137,58 +139,69 @@ def _models_in_order() -> list[str]:
     return seen
 
 
+def all_violations(relations: Relations, models: list[str] | None = None) -> DataFrame:
+    """Violations of every declared check of the given models (all models by default)."""
+    return _union([check_counts(relations(m), m) for m in (models or _models_in_order())])
+
+
 def check_unique(relations: Relations, models: list[str] | None = None) -> DataFrame:
-    frames = [
-        unique_violations(relations(c.model), c)
-        for m in (models or _models_in_order())
-        for c in checks_for(m, UNIQUE)
-    ]
-    return _union(frames)
+    """Non-null values occurring on two or more rows, per declared unique column."""
+    return (
+        all_violations(relations, [m for m in (models or _models_in_order()) if checks_for(m, UNIQUE)])
+        .where(F.col("check_type") == UNIQUE)
+        .select("model", "column_name", "value", "occurrences")
+    )
 
 
 def check_not_null(relations: Relations, models: list[str] | None = None) -> DataFrame:
-    frames = []
-    for m in models or _models_in_order():
-        cols = [c.column for c in checks_for(m, NOT_NULL)]
-        if cols:
-            frames.append(null_counts(relations(m), m, cols))
-    return _union(frames).where(F.col("null_rows") > 0)
+    """Null rows per declared not-null column that holds any."""
+    return (
+        all_violations(relations, [m for m in (models or _models_in_order()) if checks_for(m, NOT_NULL)])
+        .where(F.col("check_type") == NOT_NULL)
+        .select("model", "column_name", F.col("occurrences").alias("null_rows"))
+    )
 
 
 def check_accepted_values(relations: Relations, models: list[str] | None = None) -> DataFrame:
-    frames = [
-        accepted_value_violations(relations(c.model), c)
-        for m in (models or _models_in_order())
-        for c in checks_for(m, ACCEPTED_VALUES)
-    ]
-    return _union(frames)
+    """Non-null values outside the accepted set, per declared enumerated column."""
+    return (
+        all_violations(relations, [m for m in (models or _models_in_order()) if checks_for(m, ACCEPTED_VALUES)])
+        .where(F.col("check_type") == ACCEPTED_VALUES)
+        .select("model", "column_name", "value", "occurrences")
+    )
 
 
 def quality_report(relations: Relations, models: list[str] | None = None) -> DataFrame:
-    """One row per declared check, passing ones included: failures and passed."""
-    frames = []
-    for m in models or _models_in_order():
-        df = relations(m)
-        nn = [c.column for c in checks_for(m, NOT_NULL)]
-        if nn:
-            frames.append(
-                null_counts(df, m, nn).select(
-                    "model", "column_name", F.lit(NOT_NULL).alias("check_type"), F.col("null_rows").alias("failures")
-                )
-            )
-        for c in checks_for(m, UNIQUE):
-            frames.append(_count_violations(unique_violations(df, c), c))
-        for c in checks_for(m, ACCEPTED_VALUES):
-            frames.append(_count_violations(accepted_value_violations(df, c), c))
-    return _union(frames).withColumn("failures", F.col("failures").cast("bigint")).withColumn(
-        "passed", F.col("failures") == 0
+    """One row per declared check, passing ones included: failures and passed.
+
+    Failures are distinct duplicated values (unique), null rows (not_null) or
+    distinct values outside the set (accepted_values).
+    """
+    models = models or _models_in_order()
+    failures = (
+        all_violations(relations, models)
+        .groupBy("model", "column_name", "check_type")
+        .agg(
+            F.sum(F.when(F.col("check_type") == NOT_NULL, F.col("occurrences")).otherwise(F.lit(1)))
+            .cast("bigint")
+            .alias("failures")
+        )
+    )
+    spark = relations(models[0]).sparkSession
+    declared = spark.createDataFrame(
+        [(c.model, c.column, c.kind, n) for n, c in enumerate(DECLARED_CHECKS) if c.model in models],
+        "model string, column_name string, check_type string, ord int",
+    )
+    return (
+        declared.join(failures, ["model", "column_name", "check_type"], "left")
+        .orderBy("ord")
+        .select(
+            "model",
+            "column_name",
+            "check_type",
+            F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),
+        )
+        .withColumn("passed", F.col("failures") == 0)
     )
 
 
-def _count_violations(violations: DataFrame, check: Check) -> DataFrame:
-    return violations.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(check.model).alias("model"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.kind).alias("check_type"),
-        "failures",
-    )

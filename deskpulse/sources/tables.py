@@ -73,10 +73,26 @@ def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(tables_dir, table)), table)
 
 
-def read_raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
-    """All six raw tables of a folder; scans stay lazy, so pruning reaches Parquet."""
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` tasks if its scan yields fewer.
+
+    A fact table exported as a few large unsplittable files (one Parquet row
+    group, a multi-line CSV) would otherwise run all row-level work in a
+    handful of tasks. A scan that is already wide enough is left as it is.
+    """
+    if min_partitions > 1 and df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
+def read_raw_tables(spark: SparkSession, tables_dir: str, min_ticket_partitions: int = 0) -> RawTables:
+    """All six raw tables of a folder; scans stay lazy, so pruning reaches Parquet.
+
+    The ticket table, the one fact table, is spread over at least
+    ``min_ticket_partitions`` tasks; the directories are left as scanned.
+    """
     return RawTables(
-        tickets=read_table(spark, tables_dir, TICKETS),
+        tickets=spread(read_table(spark, tables_dir, TICKETS), min_ticket_partitions),
         investors=read_table(spark, tables_dir, INVESTORS),
         relationship_managers=read_table(spark, tables_dir, RELATIONSHIP_MANAGERS),
         entities=read_table(spark, tables_dir, ENTITIES),
