@@ -141,7 +141,10 @@ def _models_in_order() -> list[str]:
 
 def all_violations(relations: Relations, models: list[str] | None = None) -> DataFrame:
     """Violations of every declared check of the given models (all models by default)."""
-    return _union([check_counts(relations(m), m) for m in (models or _models_in_order())])
+    checked = [m for m in (models or _models_in_order()) if checks_for(m)]
+    if not checked:
+        raise ValueError(f"no declared checks for {models}")
+    return _union([check_counts(relations(m), m) for m in checked])
 
 
 def check_unique(relations: Relations, models: list[str] | None = None) -> DataFrame:

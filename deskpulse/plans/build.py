@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskpulse.models import SupportModels
-from deskpulse.operators.quality import quality_report
+from deskpulse.operators.quality import checks_for, quality_report
 from deskpulse.sources.warehouse import ANALYTICS_NAMESPACE, Warehouse
 
 # Published names of the eight view models and the two mart tables.
@@ -143,8 +143,10 @@ def warehouse_build(
                     cached.append(df)
                 df.createOrReplaceTempView(name)
                 built = spark.table(name)
-            checks = quality_report(lambda _m, b=built: b, models=[model]).collect()
-            failed = sum(1 for c in checks if not c["passed"])
+            failed = 0
+            if checks_for(model):
+                checks = quality_report(lambda _m, b=built: b, models=[model]).collect()
+                failed = sum(1 for c in checks if not c["passed"])
             ok[model] = failed == 0
             report.append((name, BUILT, built.count(), failed))
     finally:

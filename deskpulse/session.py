@@ -21,7 +21,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set up for ``DataFrame.checkpoint``."""
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_DIR_KEY)
+    folder = sc.getConf().get(CHECKPOINT_DIR_KEY) or sc.getCheckpointDir()
     if not folder:
         folder = tempfile.mkdtemp(prefix="deskpulse-")
         log.warning("%s is unset; using the local folder %s", CHECKPOINT_DIR_KEY, folder)
