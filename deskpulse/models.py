@@ -77,8 +77,8 @@ class SupportModels:
 
     @cached_property
     def investor_support_activity(self) -> DataFrame:
-        return marts.investor_support_activity(
-            self.investors_enriched, self.direct_ticket_metrics, self.rm_ticket_attribution
+        return marts.investor_support_activity_from_rollup(
+            self.investors_enriched, marts.requester_rollup(self.tickets_resolved)
         )
 
     @cached_property
