@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.operators.identity import INVESTOR
+from deskpulse.operators.marts import MODEL_CTES_SQL
 from deskpulse.operators.marts import rm_ticket_counts
 
 ENTITY_MISSING = "entity missing"
@@ -130,3 +131,60 @@ def grain_guards(
     ]
     out = rows[0].unionByName(rows[1]).unionByName(rows[2])
     return out.withColumn("equal", F.col("parent_rows") == F.col("model_rows"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+_RAW_TICKET_COLUMNS = (
+    "ticket_id, requester_email, requester_name, subject, status, priority, created_at, resolved_at, tags, partner_label"
+)
+
+DUPLICATE_TICKET_IDS_SQL = f"""
+SELECT ticket_id, count(*) AS occurrences, count(DISTINCT ({_RAW_TICKET_COLUMNS})) AS distinct_rows
+FROM freshdesk_tickets WHERE ticket_id IS NOT NULL
+GROUP BY ticket_id HAVING count(*) >= 2"""
+
+EMAIL_COLLISION_REPORT_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT i.email, i.investors, r.relationship_managers,
+       (SELECT count(*) FROM stg_tickets t WHERE t.requester_email = i.email) AS tickets
+FROM (SELECT email, count(*) AS investors FROM stg_investors WHERE email IS NOT NULL GROUP BY email) i
+JOIN (SELECT email, count(*) AS relationship_managers FROM stg_relationship_managers
+      WHERE email IS NOT NULL GROUP BY email) r ON i.email = r.email"""
+
+ORPHAN_INVESTORS_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT i.investor_id, i.entity_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM stg_entities e WHERE e.entity_id = i.entity_id) THEN 'entity missing'
+            ELSE 'partner missing' END AS reason,
+       (SELECT count(*) FROM tickets_resolved t
+         WHERE t.requester_type = 'investor' AND t.matched_investor_id = i.investor_id) AS direct_tickets
+FROM stg_investors i
+WHERE NOT EXISTS (SELECT 1 FROM investors_enriched ie WHERE ie.investor_id = i.investor_id)"""
+
+DANGLING_RM_REFERENCES_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT investor_id, relationship_manager_id FROM stg_investors i
+WHERE relationship_manager_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stg_relationship_managers r WHERE r.rm_id = i.relationship_manager_id)"""
+
+RMS_WITHOUT_INVESTORS_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT t.matched_relationship_manager_id AS rm_id,
+       (SELECT min(r.full_name) FROM stg_relationship_managers r WHERE r.rm_id = t.matched_relationship_manager_id)
+         AS full_name,
+       count(*) AS rm_tickets
+FROM tickets_resolved t
+WHERE t.requester_type = 'relationship_manager' AND t.matched_relationship_manager_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM investors_enriched ie
+                  WHERE ie.relationship_manager_id = t.matched_relationship_manager_id)
+GROUP BY t.matched_relationship_manager_id"""
+
+GRAIN_GUARDS_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT 'investors_enriched' AS model, 'stg_investors' AS parent, (SELECT count(*) FROM stg_investors) AS parent_rows,
+       (SELECT count(*) FROM investors_enriched) AS model_rows,
+       (SELECT count(*) FROM stg_investors) = (SELECT count(*) FROM investors_enriched) AS equal
+UNION ALL
+SELECT 'investor_support_activity', 'stg_investors', (SELECT count(*) FROM stg_investors),
+       (SELECT count(*) FROM investor_support_activity),
+       (SELECT count(*) FROM stg_investors) = (SELECT count(*) FROM investor_support_activity)
+UNION ALL
+SELECT 'fund_close_pressure', 'stg_fund_closes', (SELECT count(*) FROM stg_fund_closes),
+       (SELECT count(*) FROM fund_close_pressure),
+       (SELECT count(*) FROM stg_fund_closes) = (SELECT count(*) FROM fund_close_pressure)"""

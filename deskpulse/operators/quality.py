@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.operators.marts import MODEL_CTES_SQL
+
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -208,3 +210,64 @@ def quality_report(relations: Relations, models: list[str] | None = None) -> Dat
     )
 
 
+
+
+# --- reference SQL (DuckDB), generated from the declarations ------------------------
+
+# CTE holding each checked relation in the model SQL.
+_SQL_RELATION = {"stg_tickets": "stg_tickets_h"}
+
+
+def _sql_rel(model: str) -> str:
+    return _SQL_RELATION.get(model, model)
+
+
+def _sql_unique(c: Check) -> str:
+    return (
+        f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, CAST({c.column} AS VARCHAR) AS value, "
+        f"count(*) AS occurrences FROM {_sql_rel(c.model)} WHERE {c.column} IS NOT NULL "
+        f"GROUP BY {c.column} HAVING count(*) >= 2"
+    )
+
+
+def _sql_accepted(c: Check) -> str:
+    values = ", ".join(f"'{v}'" for v in c.accepted)
+    return (
+        f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, CAST({c.column} AS VARCHAR) AS value, "
+        f"count(*) AS occurrences FROM {_sql_rel(c.model)} WHERE {c.column} IS NOT NULL "
+        f"AND {c.column} NOT IN ({values}) GROUP BY {c.column}"
+    )
+
+
+def _sql_nulls(c: Check) -> str:
+    return (
+        f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, "
+        f"count(*) FILTER (WHERE {c.column} IS NULL) AS null_rows FROM {_sql_rel(c.model)}"
+    )
+
+
+def _sql_failures(c: Check) -> str:
+    if c.kind == UNIQUE:
+        inner = f"(SELECT count(*) FROM ({_sql_unique(c)}))"
+    elif c.kind == ACCEPTED_VALUES:
+        inner = f"(SELECT count(*) FROM ({_sql_accepted(c)}))"
+    else:
+        inner = f"(SELECT count(*) FILTER (WHERE {c.column} IS NULL) FROM {_sql_rel(c.model)})"
+    return (
+        f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, '{c.kind}' AS check_type, "
+        f"{inner} AS failures, {inner} = 0 AS passed"
+    )
+
+
+def _with_models(body: str) -> str:
+    return f"WITH {MODEL_CTES_SQL} {body}"
+
+
+CHECK_UNIQUE_SQL = _with_models("\nUNION ALL\n".join(_sql_unique(c) for c in DECLARED_CHECKS if c.kind == UNIQUE))
+CHECK_NOT_NULL_SQL = _with_models(
+    "SELECT * FROM (" + "\nUNION ALL\n".join(_sql_nulls(c) for c in DECLARED_CHECKS if c.kind == NOT_NULL) + ") WHERE null_rows > 0"
+)
+CHECK_ACCEPTED_VALUES_SQL = _with_models(
+    "\nUNION ALL\n".join(_sql_accepted(c) for c in DECLARED_CHECKS if c.kind == ACCEPTED_VALUES)
+)
+QUALITY_REPORT_SQL = _with_models("\nUNION ALL\n".join(_sql_failures(c) for c in DECLARED_CHECKS))

@@ -16,7 +16,9 @@ from deskpulse.functions.metrics import count_where, is_open, is_resolved, round
 from deskpulse.functions.text import email_domain, trim_lower, trim_ws
 from deskpulse.functions.time import utc_day
 from deskpulse.operators.identity import INVESTOR, RELATIONSHIP_MANAGER, UNKNOWN
+from deskpulse.operators.marts import MODEL_CTES_SQL
 from deskpulse.operators.ordering import number_rows
+from deskpulse.operators.staging import sql_lower, sql_trim
 
 SLA_BREACH_HOURS = 72
 
@@ -406,3 +408,178 @@ def unknown_requester_domains(resolved: DataFrame, stg_investors: DataFrame, stg
     )
     joined = per_domain.join(known, per_domain["domain"] == known["known"], "left")
     return joined.select("domain", "tickets", "requesters", F.col("known").isNotNull().alias("known_domain"))
+
+
+
+# --- reference SQL (DuckDB), plain forms over the model CTEs ------------------------
+
+
+def _with(body: str) -> str:
+    return f"WITH {MODEL_CTES_SQL} {body}"
+
+
+_MEAN_2DP_SQL = (
+    "CASE WHEN count({h}) > 0 THEN sign(sum({h})) * ((200 * abs(CAST(sum({h}) AS BIGINT)) + count({h}))"
+    " // (2 * count({h}))) / 100.0 END"
+)
+
+TOP_INVESTORS_SQL = _with("""
+SELECT CAST(row_number() OVER (ORDER BY total_tickets DESC, investor_id) AS BIGINT) AS rank,
+       investor_id, investor_name, direct_tickets, rm_raised_tickets, total_tickets
+FROM investor_support_activity ORDER BY rank LIMIT 20""")
+
+SEGMENT_DEMAND_SQL = _with(
+    "\nUNION ALL\n".join(
+        f"""SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS value, count(*) AS investors,
+       count(*) FILTER (WHERE total_tickets > 0) AS investors_with_tickets,
+       CAST(sum(direct_tickets) AS BIGINT) AS direct_tickets, CAST(sum(rm_raised_tickets) AS BIGINT) AS rm_raised_tickets
+FROM investor_support_activity GROUP BY {d}"""
+        for d in SEGMENT_DIMENSIONS
+    )
+)
+
+PRESSURE_CALENDAR_SQL = _with("""
+SELECT CAST(row_number() OVER (ORDER BY scheduled_close_date NULLS LAST, close_id) AS BIGINT) AS calendar_position,
+       close_id, fund_name, partner_id, scheduled_close_date, tickets_in_28d_pre_close, pre_close_pressure_rating
+FROM fund_close_pressure WHERE close_status = 'upcoming'""")
+
+LIVE_WORKLOAD_SQL = _with("""
+SELECT ticket_id, requester_type, matched_investor_id, matched_relationship_manager_id, status, priority, created_at
+FROM tickets_resolved WHERE status IN ('open', 'pending')""")
+
+RESOLUTION_SLA_BREACHES_SQL = _with("""
+SELECT ticket_id, requester_type, matched_investor_id, priority, status, created_at, resolution_hours
+FROM tickets_resolved WHERE resolution_hours > 72""")
+
+_RM_STATS_SQL = f"""
+rm_stats AS (
+  SELECT matched_relationship_manager_id AS rm_id, count(*) AS tickets_raised,
+         count(*) FILTER (WHERE status IN ('open', 'pending')) AS open_tickets,
+         {_MEAN_2DP_SQL.format(h="resolution_hours")} AS avg_resolution_hours
+  FROM tickets_resolved WHERE requester_type = 'relationship_manager' GROUP BY matched_relationship_manager_id
+),
+rm_investors AS (
+  SELECT relationship_manager_id AS rm_id, count(*) AS investors_managed
+  FROM investors_enriched WHERE relationship_manager_id IS NOT NULL GROUP BY relationship_manager_id
+)"""
+
+RM_WORKLOAD_SQL = f"""WITH {MODEL_CTES_SQL}, {_RM_STATS_SQL}
+SELECT r.rm_id, r.full_name, coalesce(s.tickets_raised, 0) AS tickets_raised,
+       coalesce(i.investors_managed, 0) AS investors_managed
+FROM stg_relationship_managers r LEFT JOIN rm_stats s ON r.rm_id = s.rm_id LEFT JOIN rm_investors i ON r.rm_id = i.rm_id"""
+
+RM_SUPPORT_MART_SQL = f"""WITH {MODEL_CTES_SQL}, {_RM_STATS_SQL}
+SELECT r.rm_id, r.full_name, r.partner_id, coalesce(s.tickets_raised, 0) AS tickets_raised,
+       coalesce(i.investors_managed, 0) AS investors_managed, coalesce(s.open_tickets, 0) AS open_tickets,
+       s.avg_resolution_hours
+FROM stg_relationship_managers r LEFT JOIN rm_stats s ON r.rm_id = s.rm_id LEFT JOIN rm_investors i ON r.rm_id = i.rm_id"""
+
+REQUESTER_SUMMARY_SQL = _with("""
+SELECT requester_type, count(*) AS tickets, count(DISTINCT requester_email) AS requesters,
+       CASE WHEN count(DISTINCT requester_email) > 0 THEN count(*) / count(DISTINCT requester_email) END
+         AS tickets_per_requester,
+       count(*) / (SELECT count(*) FROM tickets_resolved) AS share
+FROM tickets_resolved GROUP BY requester_type""")
+
+TOP_REQUESTERS_SQL = _with("""
+SELECT CAST(row_number() OVER (ORDER BY tickets DESC, requester_email, requester_type) AS BIGINT) AS rank,
+       requester_email, requester_type, tickets
+FROM (SELECT requester_email, requester_type, count(*) AS tickets FROM tickets_resolved
+      WHERE requester_email IS NOT NULL GROUP BY requester_email, requester_type)
+ORDER BY rank LIMIT 10""")
+
+NULL_PROFILE_SQL = _with("""
+SELECT 'stg_tickets' AS relation, 'partner_label' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE partner_label IS NULL) AS null_rows,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE partner_label IS NULL) / count(*) END AS null_rate
+FROM stg_tickets
+UNION ALL
+SELECT 'stg_tickets', 'resolved_at', count(*), count(*) FILTER (WHERE resolved_at IS NULL),
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE resolved_at IS NULL) / count(*) END
+FROM stg_tickets
+UNION ALL
+SELECT 'investors_enriched', 'relationship_manager_id', count(*), count(*) FILTER (WHERE relationship_manager_id IS NULL),
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE relationship_manager_id IS NULL) / count(*) END
+FROM investors_enriched""")
+
+KYC_DISTRIBUTION_SQL = _with("""
+SELECT kyc_status, count(*) AS entities, count(*) / (SELECT count(*) FROM stg_entities) AS share
+FROM stg_entities GROUP BY kyc_status""")
+
+PARTNER_LABEL_VARIANTS_SQL = _with(f"""
+SELECT {sql_lower(sql_trim('partner_label'))} AS normalised_label, partner_label, count(*) AS tickets
+FROM stg_tickets WHERE partner_label IS NOT NULL GROUP BY partner_label""")
+
+TAG_TICKET_COUNTS_SQL = _with(f"""
+, pieces AS (
+  SELECT row_number() OVER () AS rid, unnest(string_split(tags, ',')) AS piece FROM stg_tickets WHERE tags IS NOT NULL
+)
+SELECT tag, count(*) AS tickets
+FROM (SELECT DISTINCT rid, {sql_trim('piece')} AS tag FROM pieces)
+WHERE tag <> '' GROUP BY tag""")
+
+PARTNER_SUPPORT_SUMMARY_SQL = _with("""
+SELECT partner_id, count(*) AS tickets,
+       count(*) FILTER (WHERE status IN ('open', 'pending')) AS open_tickets,
+       count(*) FILTER (WHERE status IN ('resolved', 'closed')) AS resolved_tickets,
+       avg(resolution_hours) AS avg_resolution_hours
+FROM (
+  SELECT t.status, t.resolution_hours,
+         CASE WHEN t.requester_type = 'investor' THEN e.partner_id
+              WHEN t.requester_type = 'relationship_manager' THEN r.partner_id END AS partner_id
+  FROM tickets_resolved t
+  LEFT JOIN stg_entities e ON t.requester_type = 'investor' AND e.entity_id = t.matched_entity_id
+  LEFT JOIN stg_relationship_managers r
+    ON t.requester_type = 'relationship_manager' AND r.rm_id = t.matched_relationship_manager_id
+) GROUP BY partner_id""")
+
+DAILY_TICKET_VOLUME_SQL = _with("""
+, days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(created_at AS DATE)), max(CAST(created_at AS DATE)), INTERVAL 1 DAY))
+              AS DATE) AS day
+  FROM stg_tickets
+)
+SELECT d.day,
+       (SELECT count(*) FROM stg_tickets t WHERE CAST(t.created_at AS DATE) = d.day) AS tickets,
+       (SELECT count(*) FROM stg_tickets t WHERE CAST(t.created_at AS DATE) = d.day AND t.priority = 'urgent')
+         AS urgent_tickets,
+       (SELECT count(*) FROM stg_tickets t WHERE CAST(t.created_at AS DATE) = d.day AND t.partner_label IS NOT NULL)
+         AS labelled_tickets,
+       (SELECT count(*) FROM stg_fund_closes c WHERE c.scheduled_close_date = d.day) AS closes_scheduled
+FROM days d""")
+
+WEEKLY_VOLUME_VS_CLOSES_SQL = _with("""
+, weeks AS (
+  SELECT CAST(unnest(generate_series(min(date_trunc('week', created_at)), max(date_trunc('week', created_at)),
+                                     INTERVAL 7 DAY)) AS DATE) AS week_start
+  FROM stg_tickets
+)
+SELECT w.week_start,
+       (SELECT count(*) FROM stg_tickets t WHERE CAST(date_trunc('week', t.created_at) AS DATE) = w.week_start)
+         AS tickets,
+       (SELECT count(*) FROM stg_fund_closes c
+         WHERE CAST(date_trunc('week', c.scheduled_close_date) AS DATE) = w.week_start) AS closes_this_week,
+       (SELECT count(*) FROM stg_fund_closes c
+         WHERE CAST(date_trunc('week', c.scheduled_close_date) AS DATE) = w.week_start + 7) AS closes_next_week
+FROM weeks w""")
+
+KYC_TICKET_DEMAND_SQL = _with("""
+SELECT e.kyc_status, count(*) AS tickets, count(DISTINCT t.matched_investor_id) AS investors,
+       count(*) FILTER (WHERE t.status IN ('open', 'pending')) AS open_tickets,
+       count(*) / count(DISTINCT t.matched_investor_id) AS tickets_per_investor
+FROM tickets_resolved t LEFT JOIN stg_entities e ON e.entity_id = t.matched_entity_id
+WHERE t.requester_type = 'investor' GROUP BY e.kyc_status""")
+
+UNKNOWN_REQUESTER_DOMAINS_SQL = _with("""
+, known AS (
+  SELECT DISTINCT regexp_extract(email, '@([^@]*)$', 1) AS d FROM stg_investors WHERE contains(email, '@')
+  UNION
+  SELECT DISTINCT regexp_extract(email, '@([^@]*)$', 1) FROM stg_relationship_managers WHERE contains(email, '@')
+)
+SELECT domain, count(*) AS tickets, count(DISTINCT requester_email) AS requesters,
+       coalesce(domain IN (SELECT d FROM known), false) AS known_domain
+FROM (
+  SELECT requester_email,
+         CASE WHEN contains(requester_email, '@') THEN regexp_extract(requester_email, '@([^@]*)$', 1) END AS domain
+  FROM tickets_resolved WHERE requester_type = 'unknown'
+) GROUP BY domain""")

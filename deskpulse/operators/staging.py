@@ -95,11 +95,11 @@ def stg_fund_closes(raw_closes: DataFrame) -> DataFrame:
 # start from them.
 
 
-def _sql_trim(c: str) -> str:
+def sql_trim(c: str) -> str:
     return f"trim({c}, {WHITESPACE_SQL})"
 
 
-def _sql_lower(c: str) -> str:
+def sql_lower(c: str) -> str:
     # Unicode full lower-casing maps U+0130 to "i" plus a combining dot above.
     return f"lower(replace({c}, chr(304), 'i' || chr(775)))"
 
@@ -112,8 +112,8 @@ def _sql_utc_timestamp(c: str) -> str:
 STAGING_CTES_SQL = f"""
 stg_tickets AS (
   SELECT ticket_id,
-         {_sql_lower(_sql_trim('requester_email'))} AS requester_email,
-         {_sql_trim('requester_name')} AS requester_name,
+         {sql_lower(sql_trim('requester_email'))} AS requester_email,
+         {sql_trim('requester_name')} AS requester_name,
          subject, status, priority,
          {_sql_utc_timestamp('created_at')} AS created_at,
          {_sql_utc_timestamp('resolved_at')} AS resolved_at,
@@ -125,23 +125,23 @@ stg_tickets_h AS (
   FROM stg_tickets
 ),
 stg_investors AS (
-  SELECT investor_id, user_id, {_sql_lower(_sql_trim('email'))} AS email, {_sql_lower(_sql_trim('full_name'))} AS full_name,
+  SELECT investor_id, user_id, {sql_lower(sql_trim('email'))} AS email, {sql_lower(sql_trim('full_name'))} AS full_name,
          entity_id, country, created_at, relationship_manager_id
   FROM platform_investors
 ),
 stg_relationship_managers AS (
-  SELECT rm_id, partner_id, {_sql_trim('name')} AS full_name, {_sql_lower(_sql_trim('email'))} AS email
+  SELECT rm_id, partner_id, {sql_trim('name')} AS full_name, {sql_lower(sql_trim('email'))} AS email
   FROM platform_relationship_managers
 ),
 stg_entities AS (
-  SELECT entity_id, {_sql_lower(_sql_trim('entity_name'))} AS entity_name, partner_id, entity_type, kyc_status
+  SELECT entity_id, {sql_lower(sql_trim('entity_name'))} AS entity_name, partner_id, entity_type, kyc_status
   FROM platform_entities
 ),
 stg_partners AS (
-  SELECT partner_id, {_sql_trim('partner_name')} AS partner_name, partner_type FROM platform_partners
+  SELECT partner_id, {sql_trim('partner_name')} AS partner_name, partner_type FROM platform_partners
 ),
 stg_fund_closes AS (
-  SELECT close_id, fund_id, {_sql_trim('fund_name')} AS fund_name, partner_id, close_number,
+  SELECT close_id, fund_id, {sql_trim('fund_name')} AS fund_name, partner_id, close_number,
          scheduled_close_date, close_status, total_committed_aum
   FROM platform_fund_closes
 )
