@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,38 +18,84 @@ from deskpulse.sources.schemas import (
 )
 
 
-@dataclass(frozen=True)
+_FIELDS = {
+    "tickets": TICKETS,
+    "investors": INVESTORS,
+    "relationship_managers": RELATIONSHIP_MANAGERS,
+    "entities": ENTITIES,
+    "partners": PARTNERS,
+    "fund_closes": FUND_CLOSES,
+}
+
+
 class RawTables:
-    """The six raw support-desk relations, as lazy DataFrames."""
+    """The six raw support-desk relations, as lazy DataFrames.
 
-    tickets: DataFrame
-    investors: DataFrame
-    relationship_managers: DataFrame
-    entities: DataFrame
-    partners: DataFrame
-    fund_closes: DataFrame
+    Tables may be given directly or opened on first use by ``loader`` (table
+    name -> DataFrame), so a job that needs one table never lists the others.
+    """
 
-    def by_name(self) -> dict[str, DataFrame]:
-        return {
-            TICKETS: self.tickets,
-            INVESTORS: self.investors,
-            RELATIONSHIP_MANAGERS: self.relationship_managers,
-            ENTITIES: self.entities,
-            PARTNERS: self.partners,
-            FUND_CLOSES: self.fund_closes,
+    def __init__(
+        self,
+        tickets: DataFrame | None = None,
+        investors: DataFrame | None = None,
+        relationship_managers: DataFrame | None = None,
+        entities: DataFrame | None = None,
+        partners: DataFrame | None = None,
+        fund_closes: DataFrame | None = None,
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
+        given = {
+            TICKETS: tickets,
+            INVESTORS: investors,
+            RELATIONSHIP_MANAGERS: relationship_managers,
+            ENTITIES: entities,
+            PARTNERS: partners,
+            FUND_CLOSES: fund_closes,
         }
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._loader = loader
+        missing = [k for k in given if k not in self._frames]
+        if missing and loader is None:
+            raise ValueError(f"no DataFrame and no loader for {', '.join(missing)}")
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    @property
+    def tickets(self) -> DataFrame:
+        return self.table(TICKETS)
+
+    @property
+    def investors(self) -> DataFrame:
+        return self.table(INVESTORS)
+
+    @property
+    def relationship_managers(self) -> DataFrame:
+        return self.table(RELATIONSHIP_MANAGERS)
+
+    @property
+    def entities(self) -> DataFrame:
+        return self.table(ENTITIES)
+
+    @property
+    def partners(self) -> DataFrame:
+        return self.table(PARTNERS)
+
+    @property
+    def fund_closes(self) -> DataFrame:
+        return self.table(FUND_CLOSES)
+
+    def by_name(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in _FIELDS.values()}
 
     def replace(self, **changes: DataFrame) -> RawTables:
-        fields = {
-            "tickets": self.tickets,
-            "investors": self.investors,
-            "relationship_managers": self.relationship_managers,
-            "entities": self.entities,
-            "partners": self.partners,
-            "fund_closes": self.fund_closes,
-        }
-        fields.update(changes)
-        return RawTables(**fields)
+        """The same tables with some replaced (by field name, e.g. ``tickets=...``)."""
+        frames = {field: self._frames.get(name) for field, name in _FIELDS.items()}
+        frames.update(changes)
+        return RawTables(**frames, loader=self._loader)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -86,16 +132,14 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
 
 
 def read_raw_tables(spark: SparkSession, tables_dir: str, min_ticket_partitions: int = 0) -> RawTables:
-    """All six raw tables of a folder; scans stay lazy, so pruning reaches Parquet.
+    """All six raw tables of a folder, each opened on first use; scans stay lazy, so pruning reaches Parquet.
 
     The ticket table, the one fact table, is spread over at least
     ``min_ticket_partitions`` tasks; the directories are left as scanned.
     """
-    return RawTables(
-        tickets=spread(read_table(spark, tables_dir, TICKETS), min_ticket_partitions),
-        investors=read_table(spark, tables_dir, INVESTORS),
-        relationship_managers=read_table(spark, tables_dir, RELATIONSHIP_MANAGERS),
-        entities=read_table(spark, tables_dir, ENTITIES),
-        partners=read_table(spark, tables_dir, PARTNERS),
-        fund_closes=read_table(spark, tables_dir, FUND_CLOSES),
-    )
+
+    def load(name: str) -> DataFrame:
+        df = read_table(spark, tables_dir, name)
+        return spread(df, min_ticket_partitions) if name == TICKETS else df
+
+    return RawTables(loader=load)
