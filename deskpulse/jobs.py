@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.models import SupportModels
 from deskpulse.operators import approx, diagnostics, forecast, identity, labels, marts, quality, reports
 from deskpulse.plans import build, incremental, loading
-from deskpulse.session import run_folder, use_utc
+from deskpulse.session import run_folder, shared_folder, use_utc
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.sources.tables import read_raw_tables
 
@@ -310,6 +310,7 @@ def approx_top_requesters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def close_pressure_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = models_for(spark, tables_dir)
+    shared_folder(spark)
     return forecast.close_pressure_forecast(m.stg_fund_closes, m.tickets_resolved)
 
 

@@ -25,9 +25,12 @@ def close_pressure_forecast(
     history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Per upcoming close: observed window days and tickets, expected rate, forecast and its rating."""
-    daily = daily_labelled_counts(resolved).select("day", "n_all")
-    last_day = daily.select(F.max("day")).scalar()
-    first_day = daily.select(F.min("day")).scalar()
+    # One row per day with tickets (bounded by the calendar). Checkpointed once
+    # in the shared checkpoint folder, so the span and the rate below read it
+    # instead of scanning the tickets again.
+    daily = daily_labelled_counts(resolved).select("day", "n_all").checkpoint(eager=True)
+    span = daily.select(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
+    first_day, last_day = span.getField("lo"), span.getField("hi")
 
     dates = (
         stg_closes.where(F.col("scheduled_close_date").isNotNull())

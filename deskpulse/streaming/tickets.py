@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from deskpulse.functions.metrics import count_where, is_open, pressure_rating
 from deskpulse.functions.time import utc_day
 from deskpulse.operators.identity import tickets_resolved
-from deskpulse.operators.marts import CLOSE_COLUMNS, PRE_CLOSE_WINDOW_DAYS
+from deskpulse.operators.joins import row_count_at_most
+from deskpulse.operators.marts import CLOSE_COLUMNS, DATE_BROADCAST_MAX_ROWS, PRE_CLOSE_WINDOW_DAYS
 from deskpulse.operators.staging import stg_tickets
 from deskpulse.sources.schemas import RAW_SCHEMAS, TICKETS
 from deskpulse.sources.tables import conform
@@ -111,6 +112,7 @@ def pre_close_counts_from_days(day_counts: DataFrame, stg_closes: DataFrame, win
         F.sum("n_all").alias("n_all"), F.sum("n_urgent").alias("n_urgent")
     )
     closes = stg_closes.select(*CLOSE_COLUMNS)
+    per_date = F.broadcast(per_date) if row_count_at_most(dates, DATE_BROADCAST_MAX_ROWS) else per_date
     joined = closes.join(per_date, closes["scheduled_close_date"] == per_date["close_date"], "left")
     w = window_days
     return joined.select(
