@@ -169,6 +169,14 @@ def unknown_requester_domains(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.unknown_requester_domains(m.tickets_resolved, m.stg_investors, m.stg_relationship_managers)
 
 
+def ticket_arrival_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.ticket_arrival_heatmap(models_for(spark, tables_dir).stg_tickets)
+
+
+def rm_escalation_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rm_escalation_queue(models_for(spark, tables_dir).tickets_resolved)
+
+
 # --- diagnostics -----------------------------------------------------------------
 
 

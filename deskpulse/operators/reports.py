@@ -16,6 +16,7 @@ from deskpulse.functions.metrics import count_where, is_open, is_resolved, round
 from deskpulse.functions.text import email_domain, trim_lower, trim_ws
 from deskpulse.functions.time import utc_day
 from deskpulse.operators.identity import INVESTOR, RELATIONSHIP_MANAGER, UNKNOWN
+from deskpulse.operators.joins import directory_join
 from deskpulse.operators.marts import MODEL_CTES_SQL
 from deskpulse.operators.ordering import number_rows
 from deskpulse.operators.staging import sql_lower, sql_trim
@@ -411,6 +412,61 @@ def unknown_requester_domains(resolved: DataFrame, stg_investors: DataFrame, stg
 
 
 
+def ticket_arrival_heatmap(stg_tickets: DataFrame) -> DataFrame:
+    """Tickets per UTC weekday (1 = Monday) and hour, with urgent ones apart, for desk staffing."""
+    micros = F.unix_micros("created_at")
+    hour = F.pmod(F.floor(micros / 3_600_000_000), F.lit(24)).cast("int")
+    weekday = (F.pmod(F.floor(micros / 86_400_000_000) + 3, F.lit(7)) + 1).cast("int")  # 1970-01-01 was a Thursday
+    return (
+        stg_tickets.where(F.col("created_at").isNotNull())
+        .groupBy(weekday.alias("weekday"), hour.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("tickets"), count_where(F.col("priority") == "urgent").alias("urgent_tickets"))
+    )
+
+
+ESCALATION_SIGMAS = 2.0
+
+
+def rm_escalation_queue(resolved: DataFrame, sigmas: float = ESCALATION_SIGMAS) -> DataFrame:
+    """Open tickets of RMs whose open load or mean resolution time is far above their peers.
+
+    Per RM with tickets: open tickets and mean resolution hours. An RM is
+    flagged when either exceeds the mean over RMs by ``sigmas`` standard
+    deviations; the peer statistics are one scalar subquery over the per-RM
+    rows. Every open or pending ticket of a flagged RM is listed with why.
+    """
+    stats = _rm_ticket_stats(resolved).withColumn(
+        "avg_hours", F.when(F.col("hours_n") > 0, F.col("hours_sum") / F.col("hours_n"))
+    )
+    peers = stats.select(
+        F.struct(
+            (F.avg("open_tickets") + F.lit(sigmas) * F.coalesce(F.stddev_pop("open_tickets"), F.lit(0.0))).alias("open_limit"),
+            (F.avg("avg_hours") + F.lit(sigmas) * F.coalesce(F.stddev_pop("avg_hours"), F.lit(0.0))).alias("hours_limit"),
+        )
+    ).scalar()
+    over_open = F.col("open_tickets") > peers.getField("open_limit")
+    over_hours = F.col("avg_hours") > peers.getField("hours_limit")
+    flagged = stats.where(over_open | over_hours).select(
+        "rm_id",
+        F.concat_ws(
+            ", ",
+            F.when(over_open, F.lit("open tickets far above peers")),
+            F.when(over_hours, F.lit("resolution far slower than peers")),
+        ).alias("reason"),
+        F.col("open_tickets").alias("rm_open_tickets"),
+        F.round("avg_hours", 2).alias("rm_avg_resolution_hours"),
+    )
+    open_rm_tickets = resolved.where(
+        (F.col("requester_type") == RELATIONSHIP_MANAGER) & is_open("status")
+    ).select(F.col("matched_relationship_manager_id").alias("rm_id"), "ticket_id", "status", "priority", "created_at")
+    # Flagged RMs are the busiest senders by construction: join them skew-safely.
+    flagged = flagged.withColumnRenamed("rm_id", "flagged_rm_id")
+    joined = directory_join(open_rm_tickets, flagged, "rm_id", "flagged_rm_id", "inner", ["ticket_id", "created_at"])
+    return joined.select(
+        "rm_id", "reason", "rm_open_tickets", "rm_avg_resolution_hours", "ticket_id", "status", "priority", "created_at"
+    )
+
+
 # --- reference SQL (DuckDB), plain forms over the model CTEs ------------------------
 
 

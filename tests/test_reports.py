@@ -309,3 +309,48 @@ def test_diagnostics(odd):
     want = [(k, names.get(k), n) for k, n in raised.items() if k not in managed]
     got = diagnostics.rms_without_investors(m.tickets_resolved, m.investors_enriched, m.stg_relationship_managers)
     assert spark_bag(got) == bag(want)
+
+
+def test_ticket_arrival_heatmap(odd):
+    counts = defaultdict(lambda: [0, 0])
+    for r in odd["stg"]:
+        ts = r["created_at"]
+        a = counts[(ts.isoweekday(), ts.hour)]
+        a[0] += 1
+        a[1] += r["priority"] == "urgent"
+    want = [(wd, h, a[0], a[1]) for (wd, h), a in counts.items()]
+    assert spark_bag(reports.ticket_arrival_heatmap(odd["m"].stg_tickets)) == bag(want)
+
+
+def test_rm_escalation_queue(odd):
+    import statistics
+
+    per_rm = defaultdict(lambda: [0, []])
+    for r in odd["resolved"]:
+        if r["requester_type"] == "relationship_manager":
+            a = per_rm[r["matched_relationship_manager_id"]]
+            a[0] += r["status"] in OPEN
+            if r["resolution_hours"] is not None:
+                a[1].append(r["resolution_hours"])
+    opens = [a[0] for a in per_rm.values()]
+    means = [sum(a[1]) / len(a[1]) for a in per_rm.values() if a[1]]
+    open_limit = statistics.mean(opens) + 2 * statistics.pstdev(opens)
+    hours_limit = statistics.mean(means) + 2 * statistics.pstdev(means)
+    flagged = {}
+    for rm, (n_open, hours) in per_rm.items():
+        mean = sum(hours) / len(hours) if hours else None
+        reasons = []
+        if n_open > open_limit:
+            reasons.append("open tickets far above peers")
+        if mean is not None and mean > hours_limit:
+            reasons.append("resolution far slower than peers")
+        if reasons:
+            flagged[rm] = ", ".join(reasons)
+    assert flagged  # the busiest RM address stands out in these tables
+    want = [
+        (r["matched_relationship_manager_id"], flagged[r["matched_relationship_manager_id"]], r["ticket_id"])
+        for r in odd["resolved"]
+        if r["requester_type"] == "relationship_manager" and r["status"] in OPEN and r["matched_relationship_manager_id"] in flagged
+    ]
+    got = reports.rm_escalation_queue(odd["m"].tickets_resolved).select("rm_id", "reason", "ticket_id")
+    assert spark_bag(got) == bag(want)
