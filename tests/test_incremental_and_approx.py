@@ -145,3 +145,20 @@ def test_partner_label_resolution(spark):
         "Nobody Ltd": (None, "unmatched"),
         "Kestralon Capital ": ("P3", "exact"),
     }
+
+
+def test_forecast_beats_observed_counts_on_held_out_closes(spark, odd_models):
+    m = odd_models
+    cutoff = "2025-06-01 00:00:00"
+    history = m.tickets_resolved.where(F.col("created_at") < F.lit(cutoff).cast("timestamp"))
+    fc = {r["close_id"]: r for r in forecast.close_pressure_forecast(m.stg_fund_closes, history).collect()}
+    actual = {r["close_id"]: r["tickets_in_28d_pre_close"] for r in m.fund_close_pressure.collect()}
+    held_out = [
+        cid for cid, r in fc.items()
+        if r["scheduled_close_date"] is not None and r["observed_days"] < 28
+        and str(r["scheduled_close_date"]) <= "2025-12-31"
+    ]
+    assert held_out
+    forecast_error = sum(abs(fc[c]["forecast_tickets"] - actual[c]) for c in held_out)
+    observed_error = sum(abs(fc[c]["observed_tickets"] - actual[c]) for c in held_out)
+    assert forecast_error < observed_error
