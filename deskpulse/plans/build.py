@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskpulse.models import SupportModels
+from deskpulse.operators.marts import MODEL_CTES_SQL
 from deskpulse.operators.quality import checks_for, quality_report
 from deskpulse.sources.warehouse import ANALYTICS_NAMESPACE, Warehouse
 
@@ -163,3 +164,27 @@ def rebuild_after_stop(models: SupportModels, warehouse: Warehouse, stop_at: str
         pass
     warehouse.discard_unpublished()
     return warehouse_build(models, warehouse, namespace)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+_MODEL_CTE = {"stg_tickets": "stg_tickets_h"}
+
+PUBLISH_VIEWS_SQL = f"WITH {MODEL_CTES_SQL} " + "\nUNION ALL\n".join(
+    f"SELECT '{view}' AS view_name, count(*) AS rows FROM {_MODEL_CTE.get(model, model)}"
+    for model, view in VIEW_NAMES.items()
+)
+
+PUBLISH_MARTS_SQL = f"WITH {MODEL_CTES_SQL} " + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, count(*) AS rows FROM {model}" for model, table in MART_TABLES.items()
+)
+
+INVESTOR_SUPPORT_END_TO_END_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT investor_id, direct_tickets, rm_raised_tickets, total_tickets, open_tickets, resolved_tickets,
+       avg_resolution_hours, avg_resolution_hours_label
+FROM investor_support_activity"""
+
+FUND_CLOSE_PRESSURE_END_TO_END_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT close_id, tickets_in_28d_pre_close, urgent_tickets_in_28d_pre_close, high_priority_tickets_in_28d_pre_close,
+       investor_tickets_in_28d_pre_close, rm_tickets_in_28d_pre_close, pre_close_pressure_rating
+FROM fund_close_pressure"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.sources.csv_exports import read_csv_export
-from deskpulse.sources.schemas import RAW_TABLE_NAMES
+from deskpulse.sources.schemas import RAW_SCHEMAS, RAW_TABLE_NAMES
 from deskpulse.sources.warehouse import RAW_NAMESPACE, Warehouse
 
 
@@ -53,3 +53,14 @@ def ingest_csv_exports(
     warehouse.ensure_namespace(namespace)
     published = {name: warehouse.replace_table(df, namespace, name) for name, df in tables.items()}
     return load_report(published).select("table_name", "column_names", "rows")
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+LOAD_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{','.join(f.name for f in RAW_SCHEMAS[t].fields)}' AS column_names, "
+    f"CAST({len(RAW_SCHEMAS[t].fields)} AS BIGINT) AS column_count, count(*) AS rows FROM {t}"
+    for t in RAW_TABLE_NAMES
+)
+
+LOAD_REPLACE_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in RAW_TABLE_NAMES)
