@@ -1 +1 @@
-"""operators"""
+"""DataFrame operators: staging, requester resolution, enrichment, marts, checks and reports."""

@@ -18,13 +18,31 @@ ENTITY_MISSING = "entity missing"
 PARTNER_MISSING = "partner missing"
 
 
+def row_fingerprint(columns: list[str]) -> F.Column:
+    """A 96-bit fingerprint of a whole row (xxhash64 and murmur3 over every value and its null flag).
+
+    The null flags keep rows that differ only in which column is null apart.
+    Two rows of one ticket id sharing a fingerprint by chance is about a 1 in
+    10^28 event.
+    """
+    parts = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*parts).alias("h64"), F.hash(*parts).alias("h32"))
+
+
 def duplicate_ticket_ids(raw_tickets: DataFrame) -> DataFrame:
-    """Ticket ids on two or more raw rows, with the number of distinct whole rows among them."""
-    whole_row = F.struct(*[F.col(c) for c in raw_tickets.columns])
-    return (
+    """Ticket ids on two or more raw rows, with the number of distinct whole rows among them.
+
+    Rows are reduced to (ticket id, row fingerprint) and counted map-side, so
+    the shuffle carries a few bytes per row instead of whole tickets.
+    """
+    per_version = (
         raw_tickets.where(F.col("ticket_id").isNotNull())
-        .groupBy("ticket_id")
-        .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct(whole_row).alias("distinct_rows"))
+        .groupBy("ticket_id", row_fingerprint(raw_tickets.columns).alias("fp"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_version.groupBy("ticket_id")
+        .agg(F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
         .where(F.col("occurrences") >= 2)
     )
 
