@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.operators.identity import INVESTOR
+from deskpulse.operators.joins import DIRECTORY_BROADCAST_MAX_ROWS, broadcast_if_small
 from deskpulse.operators.marts import MODEL_CTES_SQL
 from deskpulse.operators.marts import rm_ticket_counts
 
@@ -54,9 +55,12 @@ def email_collision_report(stg_investors: DataFrame, stg_rms: DataFrame, stg_tic
         F.count(F.lit(1)).alias("relationship_managers")
     )
     both = inv.join(rms, "email", "inner")
+    # Ticket senders are skewed; the colliding emails are few, so they are
+    # broadcast (after a size check) rather than shuffling tickets by sender.
+    colliding = broadcast_if_small(both.select("email"), DIRECTORY_BROADCAST_MAX_ROWS)
     tickets = (
         stg_tickets.select(F.col("requester_email").alias("email"))
-        .join(both.select("email"), "email", "left_semi")
+        .join(colliding, "email", "left_semi")
         .groupBy("email")
         .agg(F.count(F.lit(1)).alias("tickets"))
     )
