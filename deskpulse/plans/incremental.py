@@ -86,12 +86,17 @@ def merge_new_tickets(spark: SparkSession, path: str, new_resolved: DataFrame, e
     checkpointed (in the shared checkpoint folder) before the overwrite, so the
     rewrite never reads the files it replaces.
     """
+    existing = spark.read.parquet(path)
+    expected = set(INVESTOR_MART_COLUMNS) | {HOURS_SUM, HOURS_N, BUCKET}
+    if not expected <= set(existing.columns):
+        # Only a mart table written by write_mart_table is ever rewritten here.
+        raise ValueError(f"{path} is not a bucketed investor mart table written by write_mart_table")
     deltas = ticket_deltas(new_resolved, enriched).withColumn(BUCKET, bucket_of("investor_id"))
     # At most DEFAULT_BUCKETS values, so collecting them is bounded.
     buckets = sorted(r[BUCKET] for r in deltas.select(BUCKET).distinct().collect())
     if not buckets:
         return read_mart_table(spark, path)
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(buckets))
+    current = existing.where(F.col(BUCKET).isin(buckets))
     joined = current.join(deltas.drop(BUCKET), "investor_id", "left")
     updated = joined.select(
         *[c for c in INVESTOR_MART_COLUMNS if c not in _DELTA_COUNTS and c not in ("first_ticket_created_at", "last_ticket_created_at")],

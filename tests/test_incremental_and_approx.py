@@ -162,3 +162,12 @@ def test_forecast_beats_observed_counts_on_held_out_closes(spark, odd_models):
     forecast_error = sum(abs(fc[c]["forecast_tickets"] - actual[c]) for c in held_out)
     observed_error = sum(abs(fc[c]["observed_tickets"] - actual[c]) for c in held_out)
     assert forecast_error < observed_error
+
+
+def test_merge_refuses_a_table_it_did_not_write(spark, golden):
+    path = f"{shared_folder(spark)}/tests/foreign-{uuid.uuid4().hex}"
+    spark.range(3).write.parquet(path)
+    m = SupportModels(golden)
+    with pytest.raises(ValueError, match="not a bucketed investor mart"):
+        incremental.merge_new_tickets(spark, path, m.tickets_resolved, m.investors_enriched)
+    assert spark.read.parquet(path).count() == 3
