@@ -639,3 +639,34 @@ FROM (
          CASE WHEN contains(requester_email, '@') THEN regexp_extract(requester_email, '@([^@]*)$', 1) END AS domain
   FROM tickets_resolved WHERE requester_type = 'unknown'
 ) GROUP BY domain""")
+
+TICKET_ARRIVAL_HEATMAP_SQL = _with("""
+SELECT CAST(isodow(created_at) AS INTEGER) AS weekday, CAST(hour(created_at) AS INTEGER) AS hour, count(*) AS tickets,
+       count(*) FILTER (WHERE priority = 'urgent') AS urgent_tickets
+FROM stg_tickets WHERE created_at IS NOT NULL GROUP BY 1, 2""")
+
+RM_ESCALATION_QUEUE_SQL = _with("""
+, rm AS (
+  SELECT matched_relationship_manager_id AS rm_id,
+         count(*) FILTER (WHERE status IN ('open', 'pending')) AS open_tickets,
+         avg(resolution_hours) AS avg_hours
+  FROM tickets_resolved WHERE requester_type = 'relationship_manager' GROUP BY matched_relationship_manager_id
+),
+lim AS (
+  SELECT avg(open_tickets) + 2.0 * coalesce(stddev_pop(open_tickets), 0) AS open_limit,
+         avg(avg_hours) + 2.0 * coalesce(stddev_pop(avg_hours), 0) AS hours_limit
+  FROM rm
+),
+flagged AS (
+  SELECT rm.rm_id,
+         concat_ws(', ',
+                   CASE WHEN rm.open_tickets > (SELECT open_limit FROM lim) THEN 'open tickets far above peers' END,
+                   CASE WHEN rm.avg_hours > (SELECT hours_limit FROM lim) THEN 'resolution far slower than peers' END)
+           AS reason,
+         rm.open_tickets AS rm_open_tickets, round(rm.avg_hours, 2) AS rm_avg_resolution_hours
+  FROM rm
+  WHERE rm.open_tickets > (SELECT open_limit FROM lim) OR rm.avg_hours > (SELECT hours_limit FROM lim)
+)
+SELECT f.rm_id, f.reason, f.rm_open_tickets, f.rm_avg_resolution_hours, t.ticket_id, t.status, t.priority, t.created_at
+FROM tickets_resolved t JOIN flagged f ON t.matched_relationship_manager_id = f.rm_id
+WHERE t.requester_type = 'relationship_manager' AND t.status IN ('open', 'pending')""")
