@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import DIRECTORY_BROADCAST_MAX_ROWS, broadcast_if_small, directory_join
+from deskpulse.operators.joins import DIRECTORY_BROADCAST_MAX_ROWS, directory_join, rows_at_most
 from deskpulse.operators.staging import STAGING_CTES_SQL
 
 # Broadcast the partner directory only up to this many rows.
@@ -65,17 +65,33 @@ def investors_enriched(
     entities = stg_entities.select(
         "entity_id", "entity_name", F.col("partner_id").alias("entity_partner_id"), "entity_type", "kyc_status"
     )
-    partners = broadcast_if_small(
-        stg_partners.select("partner_id", "partner_name", "partner_type"), PARTNER_BROADCAST_MAX_ROWS
-    )
+    partners = stg_partners.select("partner_id", "partner_name", "partner_type")
     rms = stg_rms.select(
         F.col("rm_id"),
         F.col("full_name").alias("relationship_manager_name"),
         F.col("email").alias("relationship_manager_email"),
     )
+    # The three directory size checks run as one job.
+    fits = rows_at_most(
+        {
+            "entities": (entities, max_broadcast_rows),
+            "rms": (rms, max_broadcast_rows),
+            "partners": (partners, PARTNER_BROADCAST_MAX_ROWS),
+        }
+    )
+    if fits["partners"]:
+        partners = F.broadcast(partners)
     seed = ["investor_id"]
     with_entity = directory_join(
-        investors, entities, "inv_entity_id", "entity_id", "inner", seed, hot.get("entity_id"), max_broadcast_rows
+        investors,
+        entities,
+        "inv_entity_id",
+        "entity_id",
+        "inner",
+        seed,
+        hot.get("entity_id"),
+        max_broadcast_rows,
+        small_fits=fits["entities"],
     )
     with_partner = with_entity.join(partners, with_entity["entity_partner_id"] == partners["partner_id"], "inner")
     with_rm = directory_join(
@@ -87,6 +103,7 @@ def investors_enriched(
         seed,
         hot.get("relationship_manager_id"),
         max_broadcast_rows,
+        small_fits=fits["rms"],
     )
     return with_rm.select(*ENRICHED_COLUMNS)
 

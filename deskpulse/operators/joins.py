@@ -13,6 +13,8 @@ exactly as before, so the result is the plain join's result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +91,14 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def rows_at_most(frames: dict[str, tuple[DataFrame, int]]) -> dict[str, bool]:
+    """For each named ``(frame, cap)``, whether the frame has at most ``cap`` rows; one Spark job for all."""
+    parts = [df.limit(cap + 1).select(F.lit(name).alias("frame")) for name, (df, cap) in frames.items()]
+    counted = reduce(DataFrame.unionByName, parts).groupBy("frame").agg(F.count(F.lit(1)).alias("n"))
+    counts = {r["frame"]: r["n"] for r in counted.collect()}
+    return {name: counts.get(name, 0) <= cap for name, (_, cap) in frames.items()}
+
+
 def directory_join(
     big: DataFrame,
     small: DataFrame,
@@ -99,6 +109,7 @@ def directory_join(
     hot: list | None = None,
     max_broadcast_rows: int = DIRECTORY_BROADCAST_MAX_ROWS,
     hot_share: float = DEFAULT_HOT_SHARE,
+    small_fits: bool | None = None,
 ) -> DataFrame:
     """Join a large fact side to a keyed directory, safe against hot keys.
 
@@ -106,8 +117,11 @@ def directory_join(
     the small side) is broadcast: no shuffle of the large side, so no skew.
     A larger directory is shuffle-joined with the large side's hot keys salted;
     ``hot`` may give them, else one frequent-items pass finds them.
+    ``small_fits`` may carry the size check's answer when it was already made.
     """
-    if row_count_at_most(small, max_broadcast_rows):
+    if small_fits is None:
+        small_fits = row_count_at_most(small, max_broadcast_rows)
+    if small_fits:
         return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
     if hot is None:
         hot = hot_keys(big, big_key, hot_share)
