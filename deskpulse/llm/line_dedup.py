@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.near_sets import fold, prefix_length, similar_pairs
+from deskpulse.llm.near_sets import prefix_length, similar_pairs
 from deskpulse.llm.ngram_join import list_column, text_slices
 from deskpulse.llm.rarity import rare_first, shingle_levels
 from deskpulse.llm.storage import saved
@@ -63,7 +63,7 @@ def _whole_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch):
             _, _, sets = _lines(part)
             nodes = pa.array([fingerprint(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([nodes, list_column(sets), pa.array([fold(s) for s in sets], pa.binary())], ["node", "found", "folded"])
+            yield pa.RecordBatch.from_arrays([nodes, list_column(sets)], ["node", "found"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -86,7 +86,7 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame
     def fetch(nodes: DataFrame) -> DataFrame:
         firsts = lines.join(nodes, "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
         found = texts.join(firsts.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
-        whole = found.select("text").mapInArrow(_whole_lines, "node bigint, found array<bigint>, folded binary")
+        whole = found.select("text").mapInArrow(_whole_lines, "node bigint, found array<bigint>")
         return whole.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
     later = similar_pairs(sets.drop("copies", "first"), fetch, percent, transitive=False).select(F.col("a").alias("node"), F.lit(True).alias("later")).distinct()

@@ -1,14 +1,14 @@
 """Exact search for similar sets, shared by the document and the line operators.
 
 Two sets with a Jaccard similarity of ``percent`` % must share one of their
-first elements in any common order (the prefix filter). Sets that share such an
-element form a group. Groups are never expanded into pairs:
-
-1. In each group every set is measured against one pivot only.
-2. Only groups that this leaves undecided go on. There, blocks of at most
-   ``BLOCK`` sets are compared inside tasks through small histograms, whose
-   distance never exceeds that of the sets themselves, so a pair that fails is
-   certainly dissimilar. The few that pass are verified on the whole sets.
+first elements in any common order (the prefix filter). The first of all sets
+that share such an element is their pivot, and all sets that meet a pivot form
+its region. Inside a region each set is measured against the pivot. Sets similar
+to it are settled. The others are compared with those sets only whose distance
+to the pivot differs by no more than two similar sets' distance can (the
+triangle inequality). Regions are never expanded into pairs: tasks get whole
+sets and return one link for each set they join. A region of more than ``BLOCK``
+sets is dealt over several tasks, one for each pair of its blocks.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from deskpulse.llm.storage import saved
 
 BLOCK = 512
-FOLDED = 256
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -32,152 +31,115 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
-def fold(found: np.ndarray) -> bytes:
-    """A histogram of a set over ``FOLDED`` bins of one byte.
+def regions(sets: DataFrame, percent: int) -> DataFrame:
+    """``(pivot, node, o1, o2)``: which sets have to be compared in which pivot's region.
 
-    The sum of absolute differences between two histograms is at most the
-    number of elements that only one of the sets has.
+    Left out are sets that share an element with the pivot alone and can't be
+    similar to it by their sizes and the element's place in both (length filter
+    and positional filter).
     """
-    return np.minimum(np.bincount((found & np.uint64(FOLDED - 1)).astype(np.int64), minlength=FOLDED), 255).astype(np.uint8).tobytes()
-
-
-def shared_elements(sets: DataFrame) -> DataFrame:
-    """Rows ``(element, node, n, at)`` of the prefixes, for elements that several sets have.
-
-    ``sets`` has ``node``, ``n`` (set size) and ``prefix`` (first elements, in order).
-    """
-    rows = sets.select("node", "n", F.posexplode("prefix").alias("at", "element"))
-    return (
-        rows.withColumn("sharers", F.count(F.lit(1)).over(Window.partitionBy("element")))
-        .filter("sharers > 1")
-        .select("element", "node", "n", "at")
-    )
-
-
-def _may_match(n_a: Column, n_b: Column, at_a: Column, at_b: Column, percent: int) -> Column:
-    """Length filter and positional filter for two sets that share the elements at these places."""
-    most = F.lit(1) + F.least(n_a - at_a, n_b - at_b) - 1
-    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (most * (100 + percent) >= (n_a + n_b) * percent)
-
-
-def verify(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose whole sets, ``elements(node, found)``, are similar enough."""
-    left = elements.select(F.col("node").alias("a"), F.col("found").alias("found_a"))
-    right = elements.select(F.col("node").alias("b"), F.col("found").alias("found_b"))
-    both = F.size(F.array_intersect("found_a", "found_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", both.alias("both"), (F.size("found_a") + F.size("found_b")).alias("total"))
-        .filter(F.col("both") * 100 >= (F.col("total") - F.col("both")) * percent)
-        .select("a", "b")
-    )
-
-
-def _compare_blocks(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def undecided(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        column = {name: rows.column(name).to_numpy() for name in ("n", "node", "label", "o1", "o2", "open", "block", "i", "j")}
-        folded = np.frombuffer(b"".join(rows.column("folded").to_pylist()), np.uint8).reshape(-1, FOLDED).astype(np.int16)
-        n, label, is_open = column["n"], column["label"], column["open"]
-        rank = np.empty(len(n), np.int64)
-        rank[np.lexsort((column["node"], column["o2"], column["o1"]))] = np.arange(len(n))
-        same_block = column["i"][0] == column["j"][0]
-        found_a, found_b = [], []
-        for x in np.flatnonzero(column["block"] == column["i"][0]):
-            others = np.arange(x + 1, len(n)) if same_block else np.flatnonzero(column["block"] == column["j"][0])
-            later_open = np.where(rank[others] > rank[x], is_open[others], is_open[x])
-            size = n[others] + n[x]
-            others = others[(label[others] != label[x]) & later_open & (np.minimum(n[others], n[x]) * 100 >= np.maximum(n[others], n[x]) * percent)]
-            if len(others):
-                size = n[others] + n[x]
-                apart = np.abs(folded[others] - folded[x]).sum(axis=1, dtype=np.int64)
-                # |a ^ b| <= (|a| + |b|) * (100 - percent) / (100 + percent) holds for similar sets
-                others = others[apart * (100 + percent) <= size * (100 - percent)]
-                earlier = rank[others] < rank[x]
-                found_a.append(np.where(earlier, column["node"][x], column["node"][others]))
-                found_b.append(np.where(earlier, column["node"][others], column["node"][x]))
-        empty = np.zeros(0, np.int64)
-        return np.concatenate([empty, *found_a]), np.concatenate([empty, *found_b])
+    order = [c for c in ("o1", "o2") if c in sets.columns]
+    rows = sets.select("node", "n", *order, F.posexplode("prefix").alias("at", "element"))
+    sharing = Window.partitionBy("element")
+    rows = rows.select(
+        "*", F.min(F.struct(*order, "node", "n", "at")).over(sharing).alias("p"), F.count(F.lit(1)).over(sharing).alias("sharers")
+    ).filter("sharers > 1 AND node <> p.node")
+    alike = F.least("n", "p.n") * 100 >= F.greatest("n", "p.n") * percent
+    overlap = F.least(F.col("n") - F.col("at"), F.col("p.n") - F.col("p.at"))
+    alike = alike & (overlap * (100 + percent) >= (F.col("n") + F.col("p.n")) * percent)
+    needed = rows.filter(alike | (F.col("sharers") > 2))
+    zero = F.lit(0).cast("bigint")
+    place = [F.first(c).alias(c) for c in order] or [F.min(zero).alias("o1"), F.min(zero).alias("o2")]
+    return needed.groupBy(F.col("p.node").alias("pivot"), "node").agg(*place)
+
+
+class _Region:
+    """The sets of one region, or of two of its blocks; the first is the pivot."""
+
+    def __init__(self, found: pa.ListArray, percent: int) -> None:
+        offsets = found.offsets.to_numpy()
+        self.sizes = np.diff(offsets)
+        _, self.codes = np.unique(found.values.to_numpy()[offsets[0] : offsets[-1]], return_inverse=True)
+        self.starts = offsets[:-1] - offsets[0]
+        self.percent = percent
+
+    def overlaps(self, x: int) -> np.ndarray:
+        """How many elements each set shares with set ``x``."""
+        mine = np.zeros(self.codes.max() + 1, np.int64)
+        mine[self.codes[self.starts[x] : self.starts[x] + self.sizes[x]]] = 1
+        return np.add.reduceat(mine[self.codes], self.starts)
+
+    def similar(self, x: int, shared: np.ndarray) -> np.ndarray:
+        return shared * 100 >= (self.sizes + self.sizes[x] - shared) * self.percent
+
+
+def _links(rows: pa.Table, percent: int, transitive: bool) -> Iterator[tuple[int, int]]:
+    column = {name: rows.column(name).to_numpy() for name in ("node", "o1", "o2", "i", "j", "block")}
+    node, block = column["node"], column["block"]
+    region = _Region(rows.column("found").combine_chunks(), percent)
+    shared = region.overlaps(0)
+    settled = region.similar(0, shared)
+    own = column["i"][0] == column["j"][0]
+    if own:
+        yield from ((int(n), int(node[0])) for n in node[settled][1:])
+    distance = 1 - shared / (region.sizes + region.sizes[0] - shared)
+    rank = np.empty(len(node), np.int64)
+    rank[np.lexsort((node, column["o2"], column["o1"]))] = np.arange(len(node))
+    label = np.where(settled, 0, np.arange(len(node)))
+    members = np.arange(len(node)) > 0
+    for x in np.flatnonzero(~settled):
+        others = members & (np.abs(distance - distance[x]) <= 1 - percent / 100 + 1e-9)
+        others &= (label != label[x]) if transitive else (rank < rank[x])
+        others &= True if own else block != block[x]
+        if others.any():
+            near = np.flatnonzero(others & region.similar(x, region.overlaps(x)))
+            for y in near if transitive else near[:1]:
+                if label[y] != label[x] or not transitive:
+                    yield int(node[x]), int(node[y])
+                    if transitive:
+                        label[label == label[y]] = label[x]
+
+
+def _compare(percent: int, transitive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def links(parts: list[pa.Table]) -> pa.RecordBatch:
+        found = np.array([pair for part in parts for pair in _links(part, percent, transitive)], np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
-
-        def pairs(rows: pa.Table, ends: list[int]) -> Iterator[pa.RecordBatch]:
-            start, a, b = 0, [], []
-            for end in ends:
-                if end - start > 1:
-                    x, y = undecided(rows.slice(start, end - start))
-                    a.append(x)
-                    b.append(y)
-                start = end
-            if a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
-
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            rows = rows if rest is None else pa.concat_tables([rest, rows]).combine_chunks()
-            keys = [rows.column(k).to_numpy() for k in ("element", "i", "j")]
-            ends = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
-            yield from pairs(rows, ends.tolist())
-            rest = rows.slice(ends[-1]) if len(ends) else rows
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            keys = [rows.column(k).to_numpy() for k in ("pivot", "i", "j")]
+            ends = [0, *(np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1).tolist()]
+            yield links([rows.slice(a, b - a) for a, b in zip(ends[:-1], ends[1:], strict=True)])
+            rest = rows.slice(ends[-1])
         if rest is not None and rest.num_rows:
-            yield from pairs(rest, [rest.num_rows])
+            yield links([rest])
 
     return compare
 
 
-def compare_undecided(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` in undecided groups that may be similar: ``b`` earlier, labels different, ``a`` open.
+def similar_pairs(sets: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int, transitive: bool) -> DataFrame:
+    """Links ``(a, b)`` between similar sets.
 
-    ``rows`` has ``element, node, n, label, o1, o2, open, folded``. A group larger
-    than ``BLOCK`` is dealt over several tasks, one for each pair of its blocks.
-    """
-    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("element")) / BLOCK).cast("int")
-    dealt = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("blocks", "other")
-    sorted_rows = dealt.repartition("element", "i", "j").sortWithinPartitions("element", "i", "j")
-    return sorted_rows.mapInArrow(_compare_blocks(percent), "a bigint, b bigint").distinct()
-
-
-def similar_pairs(
-    sets: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame],
-    percent: int,
-    transitive: bool,
-) -> DataFrame:
-    """Links ``(a, b)`` between similar sets, ``b`` the earlier one.
-
-    ``sets`` has ``node``, ``n``, ``prefix`` and the order ``o1, o2`` (ties: by
-    node). ``fetch`` returns ``node, found, folded`` for a frame of nodes. With
-    ``transitive`` the links join all sets that similarity connects; else every
-    set similar to an earlier one has at least one link to an earlier one.
+    ``sets`` has ``node``, ``n`` (size) and ``prefix`` (first elements, in order), and
+    may have ``o1, o2``, by which sets come first (then by ``node``). ``fetch`` returns
+    ``(node, found)`` once for each node of a frame. With ``transitive`` the links join
+    all sets that similarity connects; else every set similar to an earlier one has
+    a link to an earlier one, and no other links are returned.
     """
-    shared = saved(shared_elements(sets), "shared-elements")
-    order = F.struct("o1", "o2", "node")
-    known = saved(shared.select("node").distinct().join(sets.select("node", "o1", "o2"), "node"), "shared-nodes")
-    rows = shared.join(known, "node")
-    pivots = rows.groupBy("element").agg(F.min(F.struct(order.alias("first"), "n", "at")).alias("pivot"))
-    tested = (
-        rows.join(pivots, "element")
-        .filter(F.col("node") != F.col("pivot.first.node"))
-        .filter(_may_match(F.col("n"), F.col("pivot.n"), F.col("at"), F.col("pivot.at"), percent))
-        .select(F.col("node").alias("a"), F.col("pivot.first.node").alias("b"))
-        .distinct()
-    )
-    tested = saved(tested, "pivot-pairs")
-    involved = tested.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = saved(verify(tested, saved(fetch(involved), "pivot-sets"), percent), "pivot-links")
-
-    nearest = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
-    labelled = rows.join(nearest, "node", "left").withColumn("open", F.lit(True) if transitive else F.col("label").isNull())
-    labelled = labelled.withColumn("label", F.coalesce("label", "node") if transitive else F.col("node"))
-    groups = labelled.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size"), F.max(F.when(F.col("open"), order)).alias("last_open"))
-    # The pivot has met all others of its group: what is left needs two more sets.
-    groups = groups.filter("size > 2 AND low <> high AND last_open IS NOT NULL").select("element", "last_open")
-    left = labelled.join(groups, "element").filter(order <= F.col("last_open")).join(pivots.select("element", F.col("pivot.first.node").alias("pivot")), "element")
-    left = saved(left.filter("node <> pivot").drop("last_open", "pivot", "at"), "undecided")
-    folded = fetch(left.select("node").distinct()).select("node", "folded")
-    maybe = saved(compare_undecided(left.join(folded, "node"), percent), "undecided-pairs")
-    more = verify(maybe, saved(fetch(maybe.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "undecided-sets"), percent)
-    return links.union(more)
+    members = saved(regions(sets, percent), "regions")
+    found = fetch(members.select(F.explode(F.array("pivot", "node")).alias("node")).distinct())
+    sized = members.withColumn("blocks", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("pivot")) / BLOCK).cast("int"))
+    last = F.col("blocks") - 1
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = sized.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    dealt = dealt.select("pivot", "node", "o1", "o2", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    zero = F.lit(0).cast("bigint")
+    pivots = sized.select("pivot", "blocks").distinct().withColumn("i", F.explode(F.sequence(F.lit(0), last)))
+    pivots = pivots.withColumn("j", F.explode(F.sequence(F.col("i"), last)))
+    pivots = pivots.select("pivot", F.col("pivot").alias("node"), zero.alias("o1"), zero.alias("o2"), F.lit(-1).alias("block"), "i", "j")
+    rows = dealt.union(pivots).join(found, "node").select("pivot", "i", "j", "block", "node", "o1", "o2", "found")
+    rows = rows.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j", "block")
+    return rows.mapInArrow(_compare(percent, transitive), "a bigint, b bigint")

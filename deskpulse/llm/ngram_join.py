@@ -3,12 +3,9 @@
 The Jaccard distance is a metric, so distances to pivots tell which documents
 can be close to each other. Nearly all documents of a large corpus are at the
 greatest possible distance from any given pivot, though, so pivots drawn at
-random would put every document into every region. Regions are therefore seeded
-by rare shingles: documents close enough to link always share one, and each
-region takes its own pivot. Documents linked to the pivot are settled at once;
-only regions with unsettled documents are compared further, with a cheaper
-distance that never exceeds the true one (see ``near_sets``). No link between
-different components is lost.
+random would put every document into every region. Pivots are therefore chosen
+by rare shingles: documents close enough to link always share one (see
+``near_sets``). No link between different components is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.llm.components import component_roots
-from deskpulse.llm.near_sets import FOLDED, fold, prefix_length, similar_pairs
+from deskpulse.llm.near_sets import prefix_length, similar_pairs
 from deskpulse.llm.rarity import rare_first, shingle_levels
 from deskpulse.llm.selection import only, without
 from deskpulse.llm.storage import saved
@@ -70,9 +67,8 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
             sets = [s for s in shingle_sets(part.column("text")) if len(s)]
-            folded = pa.array([fold(s) for s in sets], pa.binary())
             nodes = pa.array([fingerprint(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([nodes, list_column(sets), folded], ["node", "found", "folded"])
+            yield pa.RecordBatch.from_arrays([nodes, list_column(sets)], ["node", "found"])
 
 
 def with_components(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -96,14 +92,13 @@ def with_components(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     described = saved(texts.mapInArrow(_describe(levels, percent), schema), "shingle-prefixes")
     rows = described.select("doc_id", "text_key", "node", "n")
     sets = described.filter("node IS NOT NULL").groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    sets = sets.select("*", F.lit(0).cast("bigint").alias("o1"), F.lit(0).cast("bigint").alias("o2"))
 
     def fetch(nodes: DataFrame) -> DataFrame:
         # One document of each distinct set is read again.
         source = rows.join(nodes, "node").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
         wanted = source.select(F.col("one.text_key").alias("text_key")).distinct()
         found = texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
-        return found.mapInArrow(_whole_sets, "node bigint, found array<bigint>, folded binary")
+        return found.mapInArrow(_whole_sets, "node bigint, found array<bigint>")
 
     roots = component_roots(similar_pairs(sets, fetch, percent, transitive=True))
     rooted = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
