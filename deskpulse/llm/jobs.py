@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskpulse.llm.chat_format import rotate_perspectives
 from deskpulse.llm.decontamination import contained_items
+from deskpulse.llm.language_id import identify_languages
 from deskpulse.llm.line_dedup import remove_repeated_lines
+from deskpulse.llm.lm_scoring import cross_entropy_difference
 from deskpulse.llm.mixing import mix_sources
 from deskpulse.llm.ngram_join import with_components
+from deskpulse.llm.quality_classifier import score_quality
 from deskpulse.llm.quality_rules import judge
+from deskpulse.llm.warc import read_records, write_archives
+from deskpulse.session import run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +44,30 @@ def mixture_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents contain which benchmark items."""
     return contained_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")).drop("text_key")
+
+
+def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation, rendered once for each participant as the assistant."""
+    return rotate_perspectives(_table(spark, tables_dir, "conversations"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, then describe every record as read back."""
+    index = write_archives(_table(spark, tables_dir, "pages"), run_folder(spark, "archives"))
+    return read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from trusted and unlabelled documents."""
+    return score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from documents whose language is known."""
+    return identify_languages(_table(spark, tables_dir, "documents"))
+
+
+def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles those labelled good and not toxic, by two language models."""
+    good = _table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0")
+    return cross_entropy_difference(_table(spark, tables_dir, "documents"), good)
