@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Accepted ticket time text: date, space or T, time, optional fraction of a
 # second, optional Z or +HH:MM / -HH:MM offset.
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
 
 MICROS_PER_HOUR = 3_600_000_000
 

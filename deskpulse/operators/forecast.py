@@ -4,7 +4,8 @@ The pressure mart only counts tickets that exist, so a close whose window lies
 beyond the newest ticket always rates low. The forecast keeps the observed part
 of each upcoming close's window and fills the unobserved days with the
 expected pre-close daily rate: the mean labelled tickets per day inside the
-fully observed windows of closes in the last ``history_days`` of data.
+fully observed windows of closes, of all closes or those in the last
+``history_days`` of data.
 """
 
 from __future__ import annotations
@@ -15,14 +16,13 @@ from pyspark.sql import functions as F
 from deskpulse.functions.metrics import PRE_CLOSE_WINDOW_DAYS, pressure_rating
 from deskpulse.operators.marts import daily_labelled_counts
 
-HISTORY_DAYS = 365
 
 
 def close_pressure_forecast(
     stg_closes: DataFrame,
     resolved: DataFrame,
     window_days: int = PRE_CLOSE_WINDOW_DAYS,
-    history_days: int = HISTORY_DAYS,
+    history_days: int | None = None,
 ) -> DataFrame:
     """Per upcoming close: observed window days and tickets, expected rate, forecast and its rating."""
     # One row per day with tickets (bounded by the calendar). Checkpointed once
@@ -49,12 +49,13 @@ def close_pressure_forecast(
             F.coalesce(F.sum("n_all"), F.lit(0)).cast("bigint").alias("observed_tickets"),
         )
     )
-    # Windows wholly inside the ticket span and ending within the history period.
+    # Windows wholly inside the ticket span.
     full = per_date.where(
         (F.date_sub("close_date", window_days) >= first_day)
         & (F.date_sub("close_date", 1) <= last_day)
-        & (F.col("close_date") > F.date_sub(last_day, history_days))
     )
+    if history_days is not None:
+        full = full.where(F.col("close_date") > F.date_sub(last_day, history_days))
     rate = full.select((F.sum("observed_tickets") / (F.count(F.lit(1)) * F.lit(window_days))).alias("r")).scalar()
 
     upcoming = stg_closes.where(F.col("close_status") == "upcoming").select(

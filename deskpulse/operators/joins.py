@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.01
+MIN_HOT_SHARE = 0.0001  # the finest share that the frequent-items sketch takes
 MAX_SALTS = 1024
 SALT_COL = "__salt"
 
@@ -68,9 +69,10 @@ def skew_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
-    if not hot or salts < 2:
+    if (not hot and how == "inner") or salts < 2:
         return big.join(small, big[big_key] == small[small_key], how)
-    is_hot_big = F.col(big_key).isin(hot)
+    # Null keys match nothing; they are spread too, and no copies are needed for them.
+    is_hot_big = F.col(big_key).isNull() | F.col(big_key).isin(hot)
     is_hot_small = F.col(small_key).isin(hot)
     big_salted = big.withColumn(
         SALT_COL,
@@ -108,7 +110,7 @@ def directory_join(
     salt_seed_cols: list[str],
     hot: list | None = None,
     max_broadcast_rows: int = DIRECTORY_BROADCAST_MAX_ROWS,
-    hot_share: float = DEFAULT_HOT_SHARE,
+    hot_share: float | None = None,
     small_fits: bool | None = None,
 ) -> DataFrame:
     """Join a large fact side to a keyed directory, safe against hot keys.
@@ -123,9 +125,11 @@ def directory_join(
         small_fits = row_count_at_most(small, max_broadcast_rows)
     if small_fits:
         return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if hot is None:
-        hot = hot_keys(big, big_key, hot_share)
-    salts = default_salts(int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        # A key is hot once it outweighs an even share of the partitions.
+        hot = hot_keys(big, big_key, hot_share or max(MIN_HOT_SHARE, min(DEFAULT_HOT_SHARE, 1 / partitions)))
+    salts = default_salts(partitions)
     return skew_join(big, small, big_key, small_key, how, hot, salts, salt_seed_cols)
 
 

@@ -39,13 +39,13 @@ def partner_label_resolution(stg_tickets: DataFrame, stg_partners: DataFrame) ->
         .agg(F.count(F.lit(1)).alias("tickets"))
         .withColumn("lw", _words(F.col("partner_label")))
         .withColumn("first", F.col("lw")[0])
-        .withColumn("rest", F.slice("lw", 2, 1000))
+        .withColumn("rest", F.slice("lw", F.lit(2), F.size("lw")))
     )
     partners = broadcast_if_small(
         stg_partners.where(F.col("partner_name").isNotNull())
         .select("partner_id", "partner_name", _words(F.col("partner_name")).alias("pw"))
         .withColumn("pfirst", F.col("pw")[0])
-        .withColumn("prest", F.slice("pw", 2, 1000)),
+        .withColumn("prest", F.slice("pw", F.lit(2), F.size("pw"))),
         PARTNER_BROADCAST_MAX_ROWS,
     )
     cand = labels.join(partners, labels["first"] == partners["pfirst"], "left")

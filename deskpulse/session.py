@@ -23,6 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     sc = spark.sparkContext
     folder = sc.getConf().get(CHECKPOINT_DIR_KEY) or sc.getCheckpointDir()
     if not folder:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="deskpulse-")
         log.warning("%s is unset; using the local folder %s", CHECKPOINT_DIR_KEY, folder)
     if not sc.getCheckpointDir():

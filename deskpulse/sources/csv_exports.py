@@ -8,6 +8,8 @@ all other text is kept exactly, including surrounding spaces.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,31 +39,47 @@ NULL_TOKENS = (
 )
 
 
+def _files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
+    """The files of a folder, those with the same header line together."""
+    lines = spark.read.text(folder).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")
+    )
+    first = F.min_by("value", F.struct("file_block_start", "line"))
+    headers = lines.groupBy("file_path").agg(first.alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    return [row["files"] for row in groups.orderBy("header").collect()]
+
+
 def read_csv_export(spark: SparkSession, folder: str, table: str, multiline: bool = True) -> DataFrame:
     """One raw table from a folder of CSV files, typed as declared.
 
-    ``multiline`` allows quoted newlines inside cells; it makes each file one
-    task, so large exports should be split into many files.
+    Each file's columns bind by its own header, so files may order them
+    differently. ``multiline`` allows quoted newlines inside cells; it makes each
+    file one task, so large exports should be split into many files.
     """
-    text = (
-        spark.read.option("header", True)
-        .option("multiLine", multiline)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(folder)
-    )
     declared = {f.name for f in RAW_SCHEMAS[table].fields}
-    cleaned = text.select(
-        *[
-            F.when(F.col(c).isin(*NULL_TOKENS) | (F.col(c) == ""), F.lit(None)).otherwise(F.col(c)).alias(c)
-            for c in text.columns
-            if c in declared
-        ]
-    )
-    return conform(cleaned, table)
+
+    def read(files: list[str]) -> DataFrame:
+        text = (
+            spark.read.option("header", True)
+            .option("multiLine", multiline)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(files)
+        )
+        cleaned = text.select(
+            *[
+                F.when(F.col(c).isin(*NULL_TOKENS) | (F.col(c) == ""), F.lit(None)).otherwise(F.col(c)).alias(c)
+                for c in text.columns
+                if c in declared
+            ]
+        )
+        return conform(cleaned, table)
+
+    return reduce(DataFrame.unionByName, [read(files) for files in _files_by_header(spark, folder) or [[folder]]])
 
 
 def write_csv_export(df: DataFrame, folder: str) -> None:

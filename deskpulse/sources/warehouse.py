@@ -4,9 +4,9 @@ Each write of a table goes to a fresh version folder under the warehouse root;
 only after Spark has committed every file is the catalog entry pointed at the
 new folder. A reader by name therefore sees the previous complete version or
 the new complete one, never a partial write, and a write that fails leaves
-the previous version in place. Version folders superseded within the same
-``Warehouse`` object's lifetime (one run) are removed; older ones are kept for
-readers that may still hold them.
+the previous version in place. A superseded version stays for readers in
+mid-scan; the ``Warehouse`` object that wrote it removes it at a later publish,
+once ``retention_seconds`` have passed.
 """
 
 from __future__ import annotations
@@ -18,15 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 RAW_NAMESPACE = "raw"
 ANALYTICS_NAMESPACE = "analytics"
+RETENTION_SECONDS = 3600
 
 
 class Warehouse:
     """Catalog tables backed by Parquet version folders under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, retention_seconds: float = RETENTION_SECONDS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.retention_seconds = retention_seconds
         self._written: set[str] = set()
+        self._superseded: list[tuple[float, str]] = []
 
     def ensure_namespace(self, namespace: str) -> None:
         """Create the namespace if it is missing."""
@@ -52,9 +55,17 @@ class Warehouse:
         if previous is None:
             self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{version}'")
         else:
+            columns = [(f.name, f.dataType) for f in self.spark.read.parquet(version).schema]
+            current = [(f.name, f.dataType) for f in self.spark.table(full).schema]
+            if columns != current:
+                raise ValueError(f"{full} has other columns than its new version; drop it or publish under another name")
             self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")
             self.spark.sql(f"REFRESH TABLE {full}")
-            self._drop_own_version(previous)
+            self._superseded.append((time.monotonic(), previous))
+            expired = [s for s in self._superseded if time.monotonic() - s[0] >= self.retention_seconds]
+            for entry in expired:
+                self._superseded.remove(entry)
+                self._drop_own_version(entry[1])
 
     def replace_table(self, df: DataFrame, namespace: str, name: str) -> DataFrame:
         """Replace a table's whole content with ``df``; returns the table as now published."""
@@ -79,7 +90,7 @@ class Warehouse:
 
     def discard_unpublished(self) -> None:
         """Delete version folders this object wrote that no table points at (left by a stopped run)."""
-        published = set()
+        published = {location.removeprefix("file:") for _, location in self._superseded}
         for ns in {v[len(self.root) + 1 :].split("/")[0] for v in self._written}:
             if not self.spark.catalog.databaseExists(ns):
                 continue

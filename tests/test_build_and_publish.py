@@ -6,7 +6,7 @@ import os
 import uuid
 
 import pytest
-from conftest import rows_by
+from support_desk_rows import rows_by
 
 from deskpulse.models import SupportModels
 from deskpulse.plans import build, loading
@@ -27,7 +27,7 @@ def _versions(root, ns, table):
 
 
 def test_load_replace_twice_keeps_one_copy(spark, golden):
-    wh = Warehouse(spark, _folder(spark, "load"))
+    wh = Warehouse(spark, _folder(spark, "load"), retention_seconds=0)
     loading.load_replace(golden.by_name(), wh)
     report = rows_by(loading.load_replace(golden.by_name(), wh), "table_name")
     assert {k: v["rows"] for k, v in report.items()} == {
@@ -96,7 +96,7 @@ def test_publish_views_and_marts(spark, golden):
     assert views["int_tickets_requester_resolved"]["rows"] == 10
     assert views["int_investors_enriched"]["rows"] == 4
     assert spark.table("stg_platform_partners").count() == 2
-    wh = Warehouse(spark, _folder(spark, "marts"))
+    wh = Warehouse(spark, _folder(spark, "marts"), retention_seconds=0)
     build.publish_marts(m, wh)
     marts = rows_by(build.publish_marts(m, wh), "table_name")
     assert marts == {

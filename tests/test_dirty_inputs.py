@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import (
+from support_desk_rows import (
     GOLDEN_CLOSES,
     GOLDEN_ENTITIES,
     GOLDEN_INVESTORS,

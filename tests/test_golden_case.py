@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import rows_by
+from support_desk_rows import rows_by
 
 from deskpulse.models import SupportModels
 from deskpulse.operators import marts

@@ -8,7 +8,7 @@ import uuid
 from collections import Counter, defaultdict
 
 import pytest
-from conftest import GOLDEN_TICKETS
+from support_desk_rows import GOLDEN_TICKETS
 from pyspark.sql import functions as F
 
 from deskpulse.models import SupportModels

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from conftest import GOLDEN_TICKETS
+from support_desk_rows import GOLDEN_TICKETS
 from pyspark.sql import functions as F
 
 from deskpulse.models import SupportModels
