@@ -128,9 +128,16 @@ def test_contained_items(spark):
         if i % 3 == 0:
             words[rng.randrange(len(words))] = "changed"
         docs.append((i, sentence(rng, 300) + " " + ", ".join(words).title() + ". " + sentence(rng, 2000 * (i % 2))))
-    split = lambda t: re.findall(r"[^\W_]+", (t or "").lower())
-    sets = lambda t: {tuple(split(t)[k : k + 5]) for k in range(len(split(t)) - 4)}
-    expected = {(d, i) for d, t in docs for i, x in items if sets(x) and 4 * len(sets(t) & sets(x)) >= 3 * len(sets(x))}
+
+    def runs(text):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+
+    wanted = {i: runs(x) for i, x in items}
+    expected = set()
+    for d, text in docs:
+        mine = runs(text)
+        expected |= {(d, i) for i, item in wanted.items() if item and 4 * len(mine & item) >= 3 * len(item)}
     frames = [spark.createDataFrame([*docs, (99, None)], "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")]
     assert {(r.doc_id, r.item_id) for r in contained_items(*frames).collect()} == expected
 
