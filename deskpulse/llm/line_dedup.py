@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.near_sets import prefix_length, similar_pairs
+from deskpulse.llm.near_sets import REGIONS, prefix_length, similar_pairs
 from deskpulse.llm.ngram_join import list_column, text_slices
 from deskpulse.llm.rarity import rare_first, shingle_levels
 from deskpulse.llm.storage import saved
@@ -59,11 +59,16 @@ def _describe(levels: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordB
 
 
 def _whole_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of the lines that ``wanted`` lists for each text."""
     for batch in batches:
         for part in text_slices(batch):
-            _, _, sets = _lines(part)
-            nodes = pa.array([fingerprint(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([nodes, list_column(sets)], ["node", "found"])
+            split = pc.split_pattern(part.column("text").cast(pa.large_string()), "\n")
+            wanted = part.column("wanted")
+            row = np.repeat(np.arange(part.num_rows), np.diff(wanted.offsets.to_numpy()))
+            line, node, regions = wanted.flatten().flatten()
+            sets = shingle_sets(split.values.take(pa.array(split.offsets.to_numpy()[row] + line.to_numpy())), short=False)
+            columns = [part.column("o1").take(pa.array(row)), line, node, regions, list_column(sets)]
+            yield pa.RecordBatch.from_arrays(columns, ["o1", "o2", "node", "regions", "found"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -77,20 +82,20 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame
     described = saved(texts.mapInArrow(_describe(levels, percent), schema), "line-prefixes")
     place = F.struct(F.coalesce("doc_id", F.lit(_LAST)).alias("o1"), F.col("line").alias("o2"), "text_key")
     lines = described.select("doc_id", "text_key", "line", "node", place.alias("place"))
-    sets = (
-        described.groupBy("node")
-        .agg(F.min(place).alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("copies"))
-        .select("node", "n", "prefix", "copies", "first", "first.o1", "first.o2")
-    )
-
-    def fetch(nodes: DataFrame) -> DataFrame:
-        firsts = lines.join(nodes, "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
-        found = texts.join(firsts.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
-        whole = found.select("text").mapInArrow(_whole_lines, "node bigint, found array<bigint>")
-        return whole.join(nodes, "node", "left_semi").dropDuplicates(["node"])
-
-    later = similar_pairs(sets.drop("copies", "first"), fetch, percent, transitive=False).select(F.col("a").alias("node"), F.lit(True).alias("later")).distinct()
-    judged = sets.select("node", "copies", "first").join(later, "node", "left").filter("copies > 1 OR later")
+    sets = described.groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    firsts = lines.groupBy("node").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
+
+    def fetch(regions: DataFrame) -> DataFrame:
+        # Each distinct line is read again where it occurs first.
+        wanted = firsts.join(regions, "node").groupBy("first.text_key", "first.o1")
+        wanted = wanted.agg(F.collect_list(F.struct(F.col("first.o2").alias("line"), "node", "regions")).alias("wanted"))
+        key = ["text_key", "o1"]
+        found = texts.select("text_key", F.coalesce("doc_id", F.lit(_LAST)).alias("o1"), "text").join(wanted, key).dropDuplicates(key)
+        schema = f"o1 bigint, o2 bigint, node bigint, regions {REGIONS}, found array<bigint>"
+        return found.select("o1", "text", "wanted").mapInArrow(_whole_lines, schema)
+
+    later = similar_pairs(sets, fetch, percent, transitive=False).select(F.col("a").alias("node"), F.lit(True).alias("later")).distinct()
+    judged = firsts.join(later, "node", "left").filter("copies > 1 OR later")
     removed = lines.join(judged, "node").filter("later OR place <> first")
     return removed.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 

@@ -1,11 +1,11 @@
 """Exact search for similar sets, shared by the document and the line operators.
 
 Two sets with a Jaccard similarity of ``percent`` % must share one of their
-first elements in any common order (the prefix filter). The first of all sets
-that share such an element is their pivot, and all sets that meet a pivot form
-its region. Inside a region each set is measured against the pivot. Sets similar
-to it are settled. The others are compared with those sets only whose distance
-to the pivot differs by no more than two similar sets' distance can (the
+first elements in any common order (the prefix filter). One of the sets that
+share such an element is their pivot, and all sets that meet a pivot form its
+region with it. Inside a region each set is measured against the earliest one.
+Sets similar to it are settled. The others are compared with those sets only
+whose distance to it differs by no more than two similar sets' distance can (the
 triangle inequality). Regions are never expanded into pairs: tasks get whole
 sets and return one link for each set they join. A region of more than ``BLOCK``
 sets is dealt over several tasks, one for each pair of its blocks.
@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 from deskpulse.llm.storage import saved
 
 BLOCK = 512
+REGIONS = "array<struct<pivot: bigint, blocks: int>>"
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -32,29 +33,29 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def regions(sets: DataFrame, percent: int) -> DataFrame:
-    """``(pivot, node, o1, o2)``: which sets have to be compared in which pivot's region.
+    """``(pivot, node)``: which sets have to be compared in which pivot's region, the pivot itself included.
 
     Left out are sets that share an element with the pivot alone and can't be
     similar to it by their sizes and the element's place in both (length filter
     and positional filter).
     """
-    order = [c for c in ("o1", "o2") if c in sets.columns]
-    rows = sets.select("node", "n", *order, F.posexplode("prefix").alias("at", "element"))
+    rows = sets.select("node", "n", F.posexplode("prefix").alias("at", "element"))
+    # Size and place travel as one number: these rows are by far the most that are shuffled.
+    rows = rows.select("element", "node", (F.shiftleft("n", 32) + F.col("at")).alias("extent"))
     sharing = Window.partitionBy("element")
-    rows = rows.select(
-        "*", F.min(F.struct(*order, "node", "n", "at")).over(sharing).alias("p"), F.count(F.lit(1)).over(sharing).alias("sharers")
-    ).filter("sharers > 1 AND node <> p.node")
-    alike = F.least("n", "p.n") * 100 >= F.greatest("n", "p.n") * percent
-    overlap = F.least(F.col("n") - F.col("at"), F.col("p.n") - F.col("p.at"))
-    alike = alike & (overlap * (100 + percent) >= (F.col("n") + F.col("p.n")) * percent)
-    needed = rows.filter(alike | (F.col("sharers") > 2))
-    zero = F.lit(0).cast("bigint")
-    place = [F.first(c).alias(c) for c in order] or [F.min(zero).alias("o1"), F.min(zero).alias("o2")]
-    return needed.groupBy(F.col("p.node").alias("pivot"), "node").agg(*place)
+    rows = rows.select("*", F.min(F.struct("node", "extent")).over(sharing).alias("p"), F.count(F.lit(1)).over(sharing).alias("sharers"))
+    rows = rows.filter("sharers > 1 AND node <> p.node")
+    (n, at), (pivot_n, pivot_at) = (
+        (F.shiftright(extent, 32), F.col(extent).bitwiseAND(F.lit((1 << 32) - 1))) for extent in ("extent", "p.extent")
+    )
+    alike = F.least(n, pivot_n) * 100 >= F.greatest(n, pivot_n) * percent
+    alike = alike & (F.least(n - at, pivot_n - pivot_at) * (100 + percent) >= (n + pivot_n) * percent)
+    needed = rows.filter(alike | (F.col("sharers") > 2)).select(F.col("p.node").alias("pivot"), "node").distinct()
+    return needed.union(needed.select("pivot", F.col("pivot").alias("node")).distinct())
 
 
 class _Region:
-    """The sets of one region, or of two of its blocks; the first is the pivot."""
+    """The sets of one region, or of two of its blocks, the earliest first."""
 
     def __init__(self, found: pa.ListArray, percent: int) -> None:
         offsets = found.offsets.to_numpy()
@@ -74,23 +75,19 @@ class _Region:
 
 
 def _links(rows: pa.Table, percent: int, transitive: bool) -> Iterator[tuple[int, int]]:
-    column = {name: rows.column(name).to_numpy() for name in ("node", "o1", "o2", "i", "j", "block")}
-    node, block = column["node"], column["block"]
+    node, block = rows.column("node").to_numpy(), rows.column("block").to_numpy()
+    own = rows.column("i")[0] == rows.column("j")[0]
+    place = np.arange(len(node))
     region = _Region(rows.column("found").combine_chunks(), percent)
     shared = region.overlaps(0)
     settled = region.similar(0, shared)
-    own = column["i"][0] == column["j"][0]
-    if own:
-        yield from ((int(n), int(node[0])) for n in node[settled][1:])
+    # Sets of the first one's own block meet it in that block's task.
+    yield from ((int(n), int(node[0])) for n in node[settled & (place > 0) & (own | (block != block[0]))])
     distance = 1 - shared / (region.sizes + region.sizes[0] - shared)
-    rank = np.empty(len(node), np.int64)
-    rank[np.lexsort((node, column["o2"], column["o1"]))] = np.arange(len(node))
-    label = np.where(settled, 0, np.arange(len(node)))
-    members = np.arange(len(node)) > 0
+    label = np.where(settled, 0, place)
     for x in np.flatnonzero(~settled):
-        others = members & (np.abs(distance - distance[x]) <= 1 - percent / 100 + 1e-9)
-        others &= (label != label[x]) if transitive else (rank < rank[x])
-        others &= True if own else block != block[x]
+        others = (place > 0) & (np.abs(distance - distance[x]) <= 1 - percent / 100 + 1e-9) & (own | (block != block[x]))
+        others &= (label != label[x]) if transitive else (place < x)
         if others.any():
             near = np.flatnonzero(others & region.similar(x, region.overlaps(x)))
             for y in near if transitive else near[:1]:
@@ -123,23 +120,20 @@ def _compare(percent: int, transitive: bool) -> Callable[[Iterator[pa.RecordBatc
 def similar_pairs(sets: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int, transitive: bool) -> DataFrame:
     """Links ``(a, b)`` between similar sets.
 
-    ``sets`` has ``node``, ``n`` (size) and ``prefix`` (first elements, in order), and
-    may have ``o1, o2``, by which sets come first (then by ``node``). ``fetch`` returns
-    ``(node, found)`` once for each node of a frame. With ``transitive`` the links join
+    ``sets`` has ``node``, ``n`` (size) and ``prefix`` (first elements, in order).
+    ``fetch`` gets ``(node, regions)``, one row a node, and returns the same rows with the
+    whole set ``found`` and with ``o1, o2``, by which sets come first (then by ``node``).
+    Sets go from there straight to their regions. With ``transitive`` the links join
     all sets that similarity connects; else every set similar to an earlier one has
     a link to an earlier one, and no other links are returned.
     """
     members = saved(regions(sets, percent), "regions")
-    found = fetch(members.select(F.explode(F.array("pivot", "node")).alias("node")).distinct())
     sized = members.withColumn("blocks", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("pivot")) / BLOCK).cast("int"))
-    last = F.col("blocks") - 1
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = sized.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-    dealt = dealt.select("pivot", "node", "o1", "o2", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    zero = F.lit(0).cast("bigint")
-    pivots = sized.select("pivot", "blocks").distinct().withColumn("i", F.explode(F.sequence(F.lit(0), last)))
-    pivots = pivots.withColumn("j", F.explode(F.sequence(F.col("i"), last)))
-    pivots = pivots.select("pivot", F.col("pivot").alias("node"), zero.alias("o1"), zero.alias("o2"), F.lit(-1).alias("block"), "i", "j")
-    rows = dealt.union(pivots).join(found, "node").select("pivot", "i", "j", "block", "node", "o1", "o2", "found")
-    rows = rows.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j", "block")
+    # A set meets no more pivots than its prefix has elements.
+    found = fetch(sized.groupBy("node").agg(F.collect_list(F.struct("pivot", "blocks")).alias("regions")))
+    rows = found.select("node", "o1", "o2", "found", F.explode("regions").alias("r")).select("r.*", "node", "o1", "o2", "found")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "o1", "o2", "node", "found")
+    rows = rows.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j", "o1", "o2", "node")
     return rows.mapInArrow(_compare(percent, transitive), "a bigint, b bigint")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.llm.components import component_roots
-from deskpulse.llm.near_sets import prefix_length, similar_pairs
+from deskpulse.llm.near_sets import REGIONS, prefix_length, similar_pairs
 from deskpulse.llm.rarity import rare_first, shingle_levels
 from deskpulse.llm.selection import only, without
 from deskpulse.llm.storage import saved
@@ -66,9 +66,8 @@ def _describe(levels: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordB
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
-            sets = [s for s in shingle_sets(part.column("text")) if len(s)]
-            nodes = pa.array([fingerprint(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([nodes, list_column(sets)], ["node", "found"])
+            columns = [part.column("node"), part.column("regions"), list_column(shingle_sets(part.column("text")))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "regions", "found"])
 
 
 def with_components(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -93,12 +92,15 @@ def with_components(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     rows = described.select("doc_id", "text_key", "node", "n")
     sets = described.filter("node IS NOT NULL").groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
 
-    def fetch(nodes: DataFrame) -> DataFrame:
+    def fetch(regions: DataFrame) -> DataFrame:
         # One document of each distinct set is read again.
-        source = rows.join(nodes, "node").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
-        wanted = source.select(F.col("one.text_key").alias("text_key")).distinct()
-        found = texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
-        return found.mapInArrow(_whole_sets, "node bigint, found array<bigint>")
+        place = F.coalesce("doc_id", F.lit(_LAST)).alias("place")
+        source = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("text_key", place)).alias("one"))
+        wanted = source.join(regions, "node").select("one.*", "node", "regions")
+        key = ["text_key", "place"]
+        found = texts.select("text_key", place, "text").join(wanted, key).dropDuplicates(key).select("node", "regions", "text")
+        found = found.mapInArrow(_whole_sets, f"node bigint, regions {REGIONS}, found array<bigint>")
+        return found.withColumns({"o1": F.lit(0), "o2": F.lit(0)})
 
     roots = component_roots(similar_pairs(sets, fetch, percent, transitive=True))
     rooted = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
