@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.ngram_join import text_slices
 from deskpulse.llm.sampling import is_held_out, sample_ids
-from deskpulse.llm.words import flat_text
+from deskpulse.llm.words import flat_text, text_slices
 
 MAX_LABELLED = 6000
 LANDMARKS = 400

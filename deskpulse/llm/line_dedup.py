@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.near_sets import REGIONS, prefix_length, similar_pairs
-from deskpulse.llm.ngram_join import list_column, text_slices
+from deskpulse.llm.columns import bind
+from deskpulse.llm.near_sets import prefix_length, similar_pairs
 from deskpulse.llm.rarity import rare_first, shingle_levels
 from deskpulse.llm.storage import saved
-from deskpulse.llm.words import SHINGLE_WORDS, fingerprint, shingle_sets
+from deskpulse.llm.words import SHINGLE_WORDS, fingerprint, list_column, shingle_sets, text_slices
 
 SIMILAR_PERCENT = 75
 _LAST = (1 << 63) - 1
@@ -58,19 +58,6 @@ def _describe(levels: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordB
     return describe
 
 
-def _whole_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sets of the lines that ``wanted`` lists for each text."""
-    for batch in batches:
-        for part in text_slices(batch):
-            split = pc.split_pattern(part.column("text").cast(pa.large_string()), "\n")
-            wanted = part.column("wanted")
-            row = np.repeat(np.arange(part.num_rows), np.diff(wanted.offsets.to_numpy()))
-            line, node, regions = wanted.flatten().flatten()
-            sets = shingle_sets(split.values.take(pa.array(split.offsets.to_numpy()[row] + line.to_numpy())), short=False)
-            columns = [part.column("o1").take(pa.array(row)), line, node, regions, list_column(sets)]
-            yield pa.RecordBatch.from_arrays(columns, ["o1", "o2", "node", "regions", "found"])
-
-
 def repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``(doc_id, text_key, lines)``: for each document with repeats, the numbers (from 0) of the lines to remove.
 
@@ -91,8 +78,8 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame
         wanted = wanted.agg(F.collect_list(F.struct(F.col("first.o2").alias("line"), "node", "regions")).alias("wanted"))
         key = ["text_key", "o1"]
         found = texts.select("text_key", F.coalesce("doc_id", F.lit(_LAST)).alias("o1"), "text").join(wanted, key).dropDuplicates(key)
-        schema = f"o1 bigint, o2 bigint, node bigint, regions {REGIONS}, found array<bigint>"
-        return found.select("o1", "text", "wanted").mapInArrow(_whole_lines, schema)
+        line = bind(F.split("text", "\n"), lambda parts: F.transform("wanted", lambda w: F.struct(w.alias("w"), F.get(parts, w["line"].cast("int")).alias("text"))))
+        return found.select("o1", F.explode(line).alias("x")).select("o1", F.col("x.w.line").alias("o2"), "x.w.node", "x.w.regions", "x.text")
 
     later = similar_pairs(sets, fetch, percent, transitive=False).select(F.col("a").alias("node"), F.lit(True).alias("later")).distinct()
     judged = firsts.join(later, "node", "left").filter("copies > 1 OR later")

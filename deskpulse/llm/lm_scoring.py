@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.ngram_join import text_slices
-from deskpulse.llm.words import hash_words
+from deskpulse.llm.words import hash_words, text_slices
 
 VOCABULARY = 2047
 SMOOTHING = 5.0

@@ -7,7 +7,8 @@ region with it. Inside a region each set is measured against the earliest one.
 Sets similar to it are settled. The others are compared with those sets only
 whose distance to it differs by no more than two similar sets' distance can (the
 triangle inequality). Regions are never expanded into pairs: tasks get whole
-sets and return one link for each set they join. A region of more than ``BLOCK``
+texts, which take half the room of their sets, and return one link for each set
+they join. A region of more than ``BLOCK``
 sets is dealt over several tasks, one for each pair of its blocks.
 """
 
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from deskpulse.llm.storage import saved
+from deskpulse.llm.words import list_column, shingle_sets, text_slices
 
 BLOCK = 512
-REGIONS = "array<struct<pivot: bigint, blocks: int>>"
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -51,7 +52,7 @@ def regions(sets: DataFrame, percent: int) -> DataFrame:
     alike = F.least(n, pivot_n) * 100 >= F.greatest(n, pivot_n) * percent
     alike = alike & (F.least(n - at, pivot_n - pivot_at) * (100 + percent) >= (n + pivot_n) * percent)
     needed = rows.filter(alike | (F.col("sharers") > 2)).select(F.col("p.node").alias("pivot"), "node").distinct()
-    return needed.union(needed.select("pivot", F.col("pivot").alias("node")).distinct())
+    return needed.select("pivot", F.explode(F.array("pivot", "node")).alias("node")).distinct()
 
 
 class _Region:
@@ -104,8 +105,9 @@ def _compare(percent: int, transitive: bool) -> Callable[[Iterator[pa.RecordBatc
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
+        for part in (part for batch in batches for part in text_slices(batch)):
+            found = list_column(shingle_sets(part.column("text")))
+            rows = pa.Table.from_batches([part]).drop_columns("text").append_column("found", found)
             rows = rows if rest is None else pa.concat_tables([rest, rows])
             keys = [rows.column(k).to_numpy() for k in ("pivot", "i", "j")]
             ends = [0, *(np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1).tolist()]
@@ -122,8 +124,8 @@ def similar_pairs(sets: DataFrame, fetch: Callable[[DataFrame], DataFrame], perc
 
     ``sets`` has ``node``, ``n`` (size) and ``prefix`` (first elements, in order).
     ``fetch`` gets ``(node, regions)``, one row a node, and returns the same rows with the
-    whole set ``found`` and with ``o1, o2``, by which sets come first (then by ``node``).
-    Sets go from there straight to their regions. With ``transitive`` the links join
+    ``text`` that has the set and with ``o1, o2``, by which sets come first (then by ``node``).
+    Texts go from there straight to their regions. With ``transitive`` the links join
     all sets that similarity connects; else every set similar to an earlier one has
     a link to an earlier one, and no other links are returned.
     """
@@ -131,9 +133,9 @@ def similar_pairs(sets: DataFrame, fetch: Callable[[DataFrame], DataFrame], perc
     sized = members.withColumn("blocks", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("pivot")) / BLOCK).cast("int"))
     # A set meets no more pivots than its prefix has elements.
     found = fetch(sized.groupBy("node").agg(F.collect_list(F.struct("pivot", "blocks")).alias("regions")))
-    rows = found.select("node", "o1", "o2", "found", F.explode("regions").alias("r")).select("r.*", "node", "o1", "o2", "found")
+    rows = found.select("node", "o1", "o2", "text", F.explode("regions").alias("r")).select("r.*", "node", "o1", "o2", "text")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "o1", "o2", "node", "found")
+    rows = rows.select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "o1", "o2", "node", "text")
     rows = rows.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j", "o1", "o2", "node")
     return rows.mapInArrow(_compare(percent, transitive), "a bigint, b bigint")

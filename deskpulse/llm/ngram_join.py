@@ -18,34 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.llm.components import component_roots
-from deskpulse.llm.near_sets import REGIONS, prefix_length, similar_pairs
+from deskpulse.llm.near_sets import prefix_length, similar_pairs
 from deskpulse.llm.rarity import rare_first, shingle_levels
 from deskpulse.llm.selection import only, without
 from deskpulse.llm.storage import saved
-from deskpulse.llm.words import fingerprint, shingle_sets
+from deskpulse.llm.words import fingerprint, list_column, shingle_sets, text_slices
 
 SIMILAR_PERCENT = 75
-SLICE_BYTES = 8 << 20
 _LAST = (1 << 63) - 1
 
 
-def text_slices(batch: pa.RecordBatch, texts: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batch in slices of a few megabytes of text (one text at least), to bound a task's memory."""
-    sizes = np.array([s or 0 for s in pa.compute.binary_length(batch.column(texts)).to_pylist()], np.int64)
-    part = np.cumsum(sizes) // SLICE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        if b > a:
-            yield batch.slice(a, b - a)
-
-
-def list_column(arrays: list[np.ndarray]) -> pa.Array:
-    """Hash arrays as one Arrow column of ``array<bigint>``."""
-    offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
-    values = np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-
-
 def _describe(levels: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,13 +45,6 @@ def _describe(levels: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordB
     return describe
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch):
-            columns = [part.column("node"), part.column("regions"), list_column(shingle_sets(part.column("text")))]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "regions", "found"])
-
-
 def with_components(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row ``(doc_id, text_key, n_shingles, component_id, is_first)`` for each row of ``docs``.
 
@@ -98,9 +73,8 @@ def with_components(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
         source = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("text_key", place)).alias("one"))
         wanted = source.join(regions, "node").select("one.*", "node", "regions")
         key = ["text_key", "place"]
-        found = texts.select("text_key", place, "text").join(wanted, key).dropDuplicates(key).select("node", "regions", "text")
-        found = found.mapInArrow(_whole_sets, f"node bigint, regions {REGIONS}, found array<bigint>")
-        return found.withColumns({"o1": F.lit(0), "o2": F.lit(0)})
+        found = texts.select("text_key", place, "text").join(wanted, key).dropDuplicates(key)
+        return found.select("node", "regions", "text", F.lit(0).alias("o1"), F.lit(0).alias("o2"))
 
     roots = component_roots(similar_pairs(sets, fetch, percent, transitive=True))
     rooted = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

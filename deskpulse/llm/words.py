@@ -9,11 +9,14 @@ and session computes the same ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
+SLICE_BYTES = 8 << 20
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15 | 3
@@ -45,6 +48,23 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def text_slices(batch: pa.RecordBatch, texts: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batch in slices of a few megabytes of text (one text at least), to bound a task's memory."""
+    sizes = np.array([s or 0 for s in pc.binary_length(batch.column(texts)).to_pylist()], np.int64)
+    part = np.cumsum(sizes) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
+def list_column(arrays: list[np.ndarray]) -> pa.Array:
+    """Hash arrays as one Arrow column of ``array<bigint>``."""
+    offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
+    values = np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
 def flat_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and where each text starts (one more offset at the end)."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

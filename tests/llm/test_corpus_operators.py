@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from deskpulse.llm import near_sets
 from deskpulse.llm.chat_format import rotate_perspectives
 from deskpulse.llm.decontamination import contained_items
 from deskpulse.llm.language_id import identify_languages
@@ -59,7 +60,9 @@ def alike(a, b):
     return bool(a and b) and 100 * both >= 75 * (len(a) + len(b) - both)
 
 
-def test_components_match_brute_force(docs, rows):
+@pytest.mark.parametrize("block", [512, 3])
+def test_components_match_brute_force(docs, rows, monkeypatch, block):
+    monkeypatch.setattr(near_sets, "BLOCK", block)
     sets = [shingles(r[1]) for r in rows]
     root = list(range(len(rows)))
     for a in range(len(rows)):
@@ -77,7 +80,9 @@ def test_components_match_brute_force(docs, rows):
     assert kept.filter("text IS NOT NULL AND trim(text) > '0'").count() == len({root[i] for i in range(len(rows)) if sets[i]})
 
 
-def test_repeated_lines_match_brute_force(spark):
+@pytest.mark.parametrize("block", [512, 3])  # with 3, regions are dealt over several tasks
+def test_repeated_lines_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_sets, "BLOCK", block)
     rng = random.Random(8)
     lines = [sentence(rng, 30) for _ in range(30)]
     texts = []
