@@ -30,10 +30,10 @@ _FOLD[ord("A") : ord("Z") + 1] += 32
 
 
 def presence(texts: pa.Array) -> np.ndarray:
-    """Which of ``SLOTS`` hashed n-grams each text has, as rows of length 1 (zero for an empty text)."""
+    """Which of ``SLOTS`` hashed n-grams each text has, one row a text."""
     flat, offsets = flat_text(texts)
     codes = _FOLD[flat]
-    out = np.zeros((len(offsets) - 1, SLOTS), np.float32)
+    out = np.zeros((len(offsets) - 1, SLOTS), bool)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     gram = codes.copy()
     for n in range(2, max(NGRAMS) + 1):
@@ -41,8 +41,20 @@ def presence(texts: pa.Array) -> np.ndarray:
         if n in NGRAMS and len(gram):
             slot = ((gram * np.uint32(2654435761)) ^ np.uint32(n * 40503)) >> np.uint32(32 - SLOTS.bit_length() + 1)
             inside = owner[: len(gram)] == owner[n - 1 :]
-            out[owner[: len(gram)][inside], slot[inside]] = 1
-    return out / np.maximum(np.sqrt(out.sum(axis=1, keepdims=True)), 1)
+            out[owner[: len(gram)][inside], slot[inside]] = True
+    return out
+
+
+def _unit_rows(present: np.ndarray) -> np.ndarray:
+    """Rows of length 1 (zero for an empty text), whose products are the kernel."""
+    return present / np.maximum(np.sqrt(present.sum(axis=1, keepdims=True, dtype=np.float32)), 1)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch):
+            packed = [np.packbits(row).tobytes() for i in range(0, part.num_rows, _ROWS) for row in presence(part.column("text")[i : i + _ROWS])]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array(packed, pa.binary())], ["doc_id", "lang", "packed"])
 
 
 @dataclass(frozen=True)
@@ -55,25 +67,28 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         found = [np.zeros((0, len(self.languages)), np.float32)]
         for i in range(0, len(texts), _ROWS):
-            found.append(presence(texts[i : i + _ROWS]) @ self.weights)
+            found.append(_unit_rows(presence(texts[i : i + _ROWS])) @ self.weights)
         values = np.concatenate(found)
         best = values.argmax(axis=1) if len(values) else np.zeros(0, int)
         score = np.clip((values.max(axis=1, initial=-1) + 1) / 2, 0, 1)
         return [self.languages[b] for b in best], score
 
 
-def fit(texts: pa.Array, languages: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Fit one-versus-rest kernel ridge regression; every so-many-th text is a landmark."""
+def fit(packed: np.ndarray, languages: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+    """Fit one-versus-rest kernel ridge regression; every so-many-th text is a landmark.
+
+    ``packed`` has the n-gram presence of each text, eight slots a byte.
+    """
     names = sorted(set(languages))
-    rows = np.concatenate([presence(texts[i : i + _ROWS]) for i in range(0, len(texts), _ROWS)])
     # Landmarks are spread evenly over the languages, however rare one is.
     by_language = [np.flatnonzero(np.array(languages) == name) for name in names]
     chosen = np.concatenate([mine[np.linspace(0, len(mine) - 1, min(len(mine), max(1, landmarks // len(names)))).astype(int)] for mine in by_language])
-    marks = rows[np.unique(chosen)]
+    marks = _unit_rows(np.unpackbits(packed[np.unique(chosen)], axis=1))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-6 * values.max(initial=1e-12)
     to_features = marks.T @ (vectors[:, keep] / np.sqrt(values[keep]))
-    features = rows @ to_features
+    blocks = [packed[i : i + _ROWS] for i in range(0, len(packed), _ROWS)]
+    features = np.concatenate([_unit_rows(np.unpackbits(block, axis=1)) @ to_features for block in blocks])
     target = np.where(np.array(languages)[:, None] == np.array(names)[None, :], 1.0, -1.0)
     size = np.array([1 / max(len(mine), 1) for mine in by_language])[np.searchsorted(names, languages)][:, None]
     left = features.T @ (features * size) + ridge * np.eye(features.shape[1])
@@ -100,11 +115,13 @@ def identify_languages(docs: DataFrame, max_labelled: int = MAX_LABELLED, seed:
     if no row has a language. Rows without an id are predicted and never learnt from.
     """
     labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").filter(~is_held_out(F.col("doc_id")))
-    rows = labelled.join(sample_ids(labelled, max_labelled, seed), "doc_id").select("doc_id", "text", "lang").orderBy("doc_id").toArrow()
+    rows = labelled.join(sample_ids(labelled, max_labelled, seed), "doc_id").select("doc_id", "text", "lang")
+    rows = rows.mapInArrow(_pack, f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, lang string, packed binary").toArrow().sort_by("doc_id")
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not rows.num_rows:
         return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    model = fit(rows.column("text").combine_chunks(), rows.column("lang").to_pylist())
+    packed = np.frombuffer(b"".join(rows.column("packed").to_pylist()), np.uint8).reshape(-1, SLOTS // 8)
+    model = fit(packed, rows.column("lang").to_pylist())
     found = docs.select("doc_id", letters.alias("letters"), "text").mapInArrow(_predict(model), "doc_id bigint, letters boolean, language string, score double")
     return found.select(
         "doc_id",
