@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ class QualityModel:
 
 def _minimise(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int) -> np.ndarray:
     """Adam on the sigmoid loss. With ``prior`` 0 the mixed rows simply count as bad."""
-    w, m, v = np.zeros(good.shape[1]), 0.0, 0.0
+    w, m, v = np.zeros(good.shape[1], good.dtype), 0.0, 0.0
     for step in range(1, steps + 1):
         p, u = 1 / (1 + np.exp(-np.clip(good @ w, -30, 30))), 1 / (1 + np.exp(-np.clip(mixed @ w, -30, 30)))
         as_good = -(good.T @ (p * (1 - p))) / len(good)
@@ -98,10 +99,21 @@ def fit(good: np.ndarray, mixed: np.ndarray, steps: int = 600) -> QualityModel:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features without their zeros, which are most of them: the places of the others, and their values."""
     for batch in batches:
         for part in text_slices(batch):
             rows = text_features(part.column("text"))
-            yield pa.RecordBatch.from_arrays([part.column("good"), pa.array([r.tobytes() for r in rows], pa.binary())], ["good", "features"])
+            places = [np.flatnonzero(row).astype(np.uint16) for row in rows]
+            values = [row[at].tobytes() for row, at in zip(rows, places, strict=True)]
+            columns = [part.column("good"), pa.array([at.tobytes() for at in places], pa.binary()), pa.array(values, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["good", "places", "values"])
+
+
+def _matrix(found: pa.Table) -> np.ndarray:
+    rows = np.zeros((found.num_rows, N_FEATURES), np.float32)
+    for row, places, values in zip(rows, found.column("places"), found.column("values"), strict=True):
+        row[np.frombuffer(places.as_buffer(), np.uint16)] = np.frombuffer(values.as_buffer(), np.float32)
+    return rows
 
 
 def _score(model: QualityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -122,12 +134,11 @@ def train(docs: DataFrame, trusted: DataFrame, max_positive: int = MAX_POSITIVE,
     good = sample_ids(trusted, max_positive, seed).withColumn("good", F.lit(True))
     mixed = sample_ids(docs.filter("doc_id IS NOT NULL"), max_unlabelled, seed + 1).withColumn("good", F.lit(False))
     rows = docs.select("doc_id", "text").join(F.broadcast(good.union(mixed)), "doc_id").select("good", "text")
-    found = rows.mapInArrow(_features, "good boolean, features binary").toArrow()
-    features = np.frombuffer(b"".join(found.column("features").to_pylist()), np.float32).reshape(-1, N_FEATURES).astype(np.float64)
-    is_good = np.array(found.column("good").to_pylist(), bool)
-    if not is_good.any() or is_good.all():
-        return QualityModel(np.zeros(N_FEATURES), 0.5)
-    return fit(features[is_good], features[~is_good])
+    found = rows.mapInArrow(_features, "good boolean, places binary, values binary").toArrow()
+    good, mixed = _matrix(found.filter(found.column("good"))), _matrix(found.filter(pc.invert(found.column("good"))))
+    if not len(good) or not len(mixed):
+        return QualityModel(np.zeros(N_FEATURES, np.float32), 0.5)
+    return fit(good, mixed)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
