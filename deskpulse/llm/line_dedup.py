@@ -9,6 +9,7 @@ that token rule out most pairs before whole lines are compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,42 +19,80 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.columns import bind
 from deskpulse.llm.near_sets import prefix_length, similar_pairs
-from deskpulse.llm.rarity import rare_first, shingle_levels
+from deskpulse.llm.rarity import rarity_order, shingle_levels
 from deskpulse.llm.storage import saved
-from deskpulse.llm.words import SHINGLE_WORDS, fingerprint, list_column, shingle_sets, text_slices
+from deskpulse.llm.words import SHINGLE_WORDS, hash_words, mix, shingles, text_slices
 
 SIMILAR_PERCENT = 75
 _LAST = (1 << 63) - 1
 
 
-def _lines(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """For each line of at least ``SHINGLE_WORDS`` words: its row, its number in the text, its shingles."""
-    split = pc.split_pattern(pc.fill_null(part.column("text").cast(pa.large_string()), ""), "\n")
+@dataclass(frozen=True)
+class _Lines:
+    """The lines of at least ``SHINGLE_WORDS`` words of some texts, with their sets end to end."""
+
+    row: np.ndarray
+    number: np.ndarray
+    sizes: np.ndarray
+    elements: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+    def nodes(self) -> np.ndarray:
+        """One signed 64-bit value for each set."""
+        if not len(self.sizes):
+            return np.zeros(0, np.int64)
+        mixed = mix(self.elements + np.repeat(self.sizes, self.sizes).astype(np.uint64))
+        return mix(np.add.reduceat(mixed, self.starts)).view(np.int64)
+
+    def prefixes(self, percent: int) -> pa.Array:
+        """The first elements of each set, as many as a similar set must meet."""
+        lengths = prefix_length(self.sizes, percent)
+        place = np.arange(len(self.elements)) - np.repeat(self.starts, self.sizes)
+        first = self.elements[place < np.repeat(lengths, self.sizes)]
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(first.view(np.int64)))
+
+
+def _lines(texts: pa.Array, order: Callable[[np.ndarray], np.ndarray]) -> _Lines:
+    """All lines of ``texts`` at once; ``order`` gives the value by which a set's elements are sorted."""
+    split = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), "\n")
     offsets = split.offsets.to_numpy()
     lines = split.values.slice(offsets[0], offsets[-1] - offsets[0])
-    row = np.repeat(np.arange(part.num_rows), np.diff(offsets))
+    row = np.repeat(np.arange(len(texts)), np.diff(offsets))
     number = np.arange(len(row)) - (offsets[:-1] - offsets[0])[row]
     # Words can't be counted before hashing, but a line of five has nine bytes at least.
     long = np.flatnonzero(pc.binary_length(lines).to_numpy(zero_copy_only=False) >= 2 * SHINGLE_WORDS - 1)
-    sets = shingle_sets(lines.take(pa.array(long)), short=False)
-    some = np.array([i for i, s in enumerate(sets) if len(s)], np.int64)
-    return row[long[some]], number[long[some]], [sets[i] for i in some]
-
-
-def _describe(levels: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    words, bounds = hash_words(lines.take(pa.array(long)))
+    counts = np.maximum(np.diff(bounds) - SHINGLE_WORDS + 1, 0)
+    long, begins, counts = long[counts > 0], bounds[:-1][counts > 0], counts[counts > 0]
+    owner = np.repeat(np.arange(len(long)), counts)
+    found = shingles(words)[np.arange(len(owner)) + np.repeat(begins - (np.cumsum(counts) - counts), counts)]
+    by_value = np.argsort(order(found))
+    sort = by_value[np.argsort(owner[by_value], kind="stable")]
+    found, owner = found[sort], owner[sort]
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+    return _Lines(row[long], number[long], np.bincount(owner[new], minlength=len(long)), found[new])
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch):
+            lines = _lines(part.column("text"), lambda found: found)
+            ids = [part.column(c).take(pa.array(lines.row)) for c in ("doc_id", "text_key")]
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(lines.number, pa.int64()), pa.array(lines.nodes())], ["doc_id", "text_key", "line", "node"])
+
+
+def _sets(levels: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                row, number, sets = _lines(part)
-                columns = {
-                    "doc_id": part.column("doc_id").take(pa.array(row)),
-                    "text_key": part.column("text_key").take(pa.array(row)),
-                    "line": pa.array(number, pa.int64()),
-                    "node": pa.array([fingerprint(s) for s in sets], pa.int64()),
-                    "n": pa.array([len(s) for s in sets], pa.int64()),
-                    "prefix": list_column([rare_first(s, levels, prefix_length(len(s), percent)) for s in sets]),
-                }
-                yield pa.RecordBatch.from_pydict(columns)
+                lines = _lines(part.column("text"), lambda found: rarity_order(found, levels))
+                columns = [pa.array(lines.nodes()), pa.array(lines.sizes, pa.int64()), lines.prefixes(percent)]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "prefix"])
 
     return describe
 
@@ -65,11 +104,12 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     levels = shingle_levels(texts)
-    schema = "doc_id bigint, text_key bigint, line bigint, node bigint, n bigint, prefix array<bigint>"
-    described = saved(texts.mapInArrow(_describe(levels, percent), schema), "line-prefixes")
+    described = saved(texts.mapInArrow(_places, "doc_id bigint, text_key bigint, line bigint, node bigint"), "lines")
     place = F.struct(F.coalesce("doc_id", F.lit(_LAST)).alias("o1"), F.col("line").alias("o2"), "text_key")
     lines = described.select("doc_id", "text_key", "line", "node", place.alias("place"))
-    sets = described.groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    # Prefixes are computed where they are needed: storing them with every line takes more room than the texts.
+    sets = texts.select("text").mapInArrow(_sets(levels, percent), "node bigint, n bigint, prefix array<bigint>")
+    sets = sets.groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     firsts = lines.groupBy("node").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
 
     def fetch(regions: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ from deskpulse.llm.words import list_column, shingle_sets, text_slices
 BLOCK = 512
 
 
-def prefix_length(n: int, percent: int) -> int:
-    """How many first elements of a set of ``n`` a similar set must meet with its own."""
+def prefix_length(n: int | np.ndarray, percent: int) -> int | np.ndarray:
+    """How many first elements of a set of ``n`` a similar set must meet with its own (of each, for an array)."""
     return n - -(-percent * n // 100) + 1
 
 

@@ -56,7 +56,12 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
     return table.reshape(-1)
 
 
-def rare_first(found: np.ndarray, levels: np.ndarray, n: int) -> np.ndarray:
-    """The first ``n`` hashes of a set in the corpus-wide order: rare ones first, then by value."""
+def rarity_order(found: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Values that sort hashes in the corpus-wide order: rare ones first, then by value."""
     level = levels[(found >> _SHIFT).astype(np.int64)].astype(np.uint64)
-    return found[np.argsort((level << np.uint64(56)) | (found >> np.uint64(8)), kind="stable")[:n]]
+    return (level << np.uint64(56)) | (found >> np.uint64(8))
+
+
+def rare_first(found: np.ndarray, levels: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` hashes of a set in the corpus-wide order."""
+    return found[np.argsort(rarity_order(found, levels), kind="stable")[:n]]
