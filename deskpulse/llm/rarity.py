@@ -28,8 +28,8 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs = shingles(hash_words(batch.column(0))[0], SHINGLE_WORDS)
         counts += np.bincount((runs >> _SHIFT).astype(np.int64), minlength=len(counts))
-    # Four bytes a slot are enough for one task's share of the corpus.
-    blocks = [b.astype(np.uint32).tobytes() for b in counts.reshape(BLOCKS, _BLOCK_SLOTS)]
+    # Each block takes as few bytes a slot as its largest count needs, often one.
+    blocks = [b.astype(np.min_scalar_type(b.max())).tobytes() for b in counts.reshape(BLOCKS, _BLOCK_SLOTS)]
     yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
 
 
@@ -37,7 +37,7 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            part = np.frombuffer(counts.as_buffer(), np.uint32)
+            part = np.frombuffer(counts.as_buffer(), f"u{counts.as_buffer().size // _BLOCK_SLOTS}")
             sums[block] = sums.get(block, 0) + part.astype(np.int64)
     levels = [np.minimum(np.log2(1.0 + s) * 6, 255).astype(np.uint8).tobytes() for s in sums.values()]
     yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(levels, pa.binary())], ["block", "levels"])
