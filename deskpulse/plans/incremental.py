@@ -129,19 +129,13 @@ def merge_new_tickets(spark: SparkSession, path: str, new_resolved: DataFrame, e
 _STATUS_PROGRESS = {"open": 0, "pending": 1, "resolved": 2, "closed": 3}
 
 
-def current_ticket_state(stg_tickets: DataFrame) -> DataFrame:
-    """One latest version per ticket_id, with the number of versions merged.
-
-    A version with a resolution time is later than one without; then the later
-    resolution time, the further status and the later creation time win. The
-    pick is a ``max`` over a struct of those keys and the whole row, so it is
-    deterministic and combines map-side (a ticket id is never a hot key).
-    """
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    """The latest of the rows of each ticket, with the sum of their ``versions``."""
     progress = F.coalesce(
         F.create_map(*[x for k, v in _STATUS_PROGRESS.items() for x in (F.lit(k), F.lit(v))])[F.col("status")],
         F.lit(-1),
     )
-    cols = [c for c in stg_tickets.columns if c != "ticket_id"]
+    cols = [c for c in rows.columns if c not in ("ticket_id", "versions")]
     ranked = F.struct(
         F.col("resolved_at").isNotNull().alias("k_resolved"),
         F.col("resolved_at").alias("k_resolved_at"),
@@ -149,18 +143,27 @@ def current_ticket_state(stg_tickets: DataFrame) -> DataFrame:
         F.col("created_at").alias("k_created"),
         *[F.col(c) for c in cols],
     )
-    latest = stg_tickets.groupBy("ticket_id").agg(F.max(ranked).alias("v"), F.count(F.lit(1)).alias("versions"))
+    # Rows without an id are told apart by their content.
+    content = F.when(F.col("ticket_id").isNull(), F.xxhash64(*cols)).alias("content")
+    latest = rows.groupBy("ticket_id", content).agg(F.max(ranked).alias("v"), F.sum("versions").alias("versions"))
     return latest.select("ticket_id", *[F.col(f"v.{c}").alias(c) for c in cols], "versions")
 
 
+def current_ticket_state(stg_tickets: DataFrame) -> DataFrame:
+    """One latest version per ticket_id, with the number of versions merged.
+
+    A version with a resolution time is later than one without; then the later
+    resolution time, the further status and the later creation time win. The
+    pick is a ``max`` over a struct of those keys and the whole row, so it is
+    deterministic and combines map-side (a ticket id is never a hot key).
+    Rows without an id are kept; only those equal in all columns are merged.
+    """
+    return _latest_versions(stg_tickets.withColumn("versions", F.lit(1).cast("bigint")))
+
+
 def upsert_tickets(current: DataFrame, new_export: DataFrame) -> DataFrame:
     """Merge a new staged export into a current-state table (same columns), keeping the latest versions.
 
     ``versions`` accumulates across merges.
     """
-    base = current.withColumnRenamed("versions", "__v")
-    incoming = current_ticket_state(new_export).withColumnRenamed("versions", "__v")
-    both = base.unionByName(incoming)
-    merged = current_ticket_state(both.drop("__v"))
-    counts = both.groupBy("ticket_id").agg(F.sum("__v").cast("bigint").alias("versions"))
-    return merged.drop("versions").join(counts, "ticket_id", "inner")
+    return _latest_versions(current.unionByName(new_export.withColumn("versions", F.lit(1).cast("bigint"))))

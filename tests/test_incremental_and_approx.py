@@ -68,6 +68,11 @@ def test_current_ticket_state_keeps_latest_version(spark, golden):
     again = {r["ticket_id"]: r for r in incremental.upsert_tickets(incremental.current_ticket_state(m.stg_tickets), m.stg_tickets).collect()}
     assert again[4]["status"] == "resolved" and again[4]["versions"] == 4
 
+    unnamed = m.stg_tickets.withColumn("ticket_id", F.lit(None).cast(m.stg_tickets.schema["ticket_id"].dataType))
+    state = incremental.upsert_tickets(incremental.current_ticket_state(unnamed), unnamed)
+    assert state.drop("versions", "ticket_id").count() == unnamed.distinct().count()
+    assert state.agg(F.sum("versions")).first()[0] == 2 * unnamed.count()
+
 
 @pytest.fixture(scope="module")
 def odd_models(spark, data_root):
