@@ -3,12 +3,14 @@
 import hashlib
 import random
 import re
+from collections import Counter
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from deskpulse.llm import near_sets
+from deskpulse.llm import lm_scoring, near_sets
 from deskpulse.llm.chat_format import rotate_perspectives
 from deskpulse.llm.decontamination import contained_items
 from deskpulse.llm.language_id import identify_languages
@@ -211,6 +213,39 @@ def test_learnt_scores(spark):
     assert like[1] < like[0]
 
 
+def test_rare_words_tell_the_target(spark):
+    """Far more common words than topic words: only the latter differ."""
+    rng = random.Random(4)
+    common = [f"w{i}" for i in range(2500)]
+    docs = [(i, " ".join([*rng.sample(common, 500), *rng.sample([f"topic{i % 2}{k}" for k in range(60)], 20)])) for i in range(200)]
+    docs = spark.createDataFrame(docs, "doc_id int, text string")
+    found = cross_entropy_difference(docs, docs.filter("doc_id % 4 = 0")).toPandas().set_index("doc_id").difference
+    assert found[found.index % 2 == 0].max() < found[found.index % 2 == 1].min()
+
+
+@pytest.mark.parametrize("size", [8 << 20, 2000])  # with 2000, documents are dealt into several chunks
+def test_likeness_matches_brute_force(spark, monkeypatch, size):
+    monkeypatch.setattr(lm_scoring, "CHUNK_BYTES", size)
+    rng = random.Random(6)
+    texts = [sentence(rng, rng.randint(2, 60), "abc") for _ in range(60)]
+    words = [t.split() for t in texts]
+    vocabulary = len({w for ws in words for w in ws})
+    docs = spark.createDataFrame([*enumerate(texts), (90, "one"), (91, None), (None, "")], "doc_id int, text string")
+    found = {r.doc_id: r for r in cross_entropy_difference(docs, docs.filter("doc_id < 20")).collect()}
+    assert len(found) == 63 and found[90].n_words == 1 and found[90].difference is found[91].difference is None
+    for i, mine in enumerate(words):
+        others = [[*ws] for k, ws in enumerate([*words, ["one"]]) if k != i]
+        target = [ws for k, ws in enumerate(words[:20]) if k != i]
+        size_of = [sum(map(len, x)) for x in (target, others)]
+        for sample, scale, loss in ((target, 1, found[i].target_loss), (others, size_of[0] / size_of[1], found[i].background_loss)):
+            single, pairs = Counter(w for ws in sample for w in ws), Counter(p for ws in sample for p in zip(ws, ws[1:], strict=False))
+            expected = 0.0
+            for a, b in zip(mine, mine[1:], strict=False):
+                alone = (single[b] * scale + 1) / (size_of[0] + vocabulary + 1)
+                expected -= log((pairs[a, b] * scale + lm_scoring.SMOOTHING * alone) / (single[a] * scale + lm_scoring.SMOOTHING))
+            assert loss == pytest.approx(expected / (len(mine) - 1))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id int, text string")
