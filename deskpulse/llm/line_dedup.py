@@ -3,7 +3,8 @@
 An exact set-similarity join over lines: a line's tokens are its five-word
 shingles, ordered by how rare they are in the corpus. Lines that can be similar
 share one of their first tokens, and the lengths of both lines and the place of
-that token rule out most pairs before whole lines are compared.
+that token rule out most pairs before whole lines are compared. A line of fewer
+words is one token of all its words, so only its exact repeats are found.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from deskpulse.llm.columns import bind
 from deskpulse.llm.near_sets import prefix_length, similar_pairs
 from deskpulse.llm.rarity import rarity_order, shingle_levels
 from deskpulse.llm.storage import saved
-from deskpulse.llm.words import SHINGLE_WORDS, hash_words, mix, shingles, text_slices
+from deskpulse.llm.words import SHINGLE_WORDS, hash_words, mix, shingles, text_slices, whole_shingles
 
 SIMILAR_PERCENT = 75
 _LAST = (1 << 63) - 1
@@ -29,7 +30,7 @@ _LAST = (1 << 63) - 1
 
 @dataclass(frozen=True)
 class _Lines:
-    """The lines of at least ``SHINGLE_WORDS`` words of some texts, with their sets end to end."""
+    """The lines of some texts that have words, with their sets end to end."""
 
     row: np.ndarray
     number: np.ndarray
@@ -56,32 +57,41 @@ class _Lines:
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(first.view(np.int64)))
 
 
-def _lines(texts: pa.Array, order: Callable[[np.ndarray], np.ndarray]) -> _Lines:
-    """All lines of ``texts`` at once; ``order`` gives the value by which a set's elements are sorted."""
+def _lines(texts: pa.Array, order: Callable[[np.ndarray], np.ndarray], short: bool) -> _Lines:
+    """All lines of ``texts`` at once; ``order`` gives the value by which a set's elements are sorted.
+
+    Lines of fewer than ``SHINGLE_WORDS`` words are left out unless ``short``.
+    """
     split = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), "\n")
     offsets = split.offsets.to_numpy()
     lines = split.values.slice(offsets[0], offsets[-1] - offsets[0])
     row = np.repeat(np.arange(len(texts)), np.diff(offsets))
     number = np.arange(len(row)) - (offsets[:-1] - offsets[0])[row]
     # Words can't be counted before hashing, but a line of five has nine bytes at least.
-    long = np.flatnonzero(pc.binary_length(lines).to_numpy(zero_copy_only=False) >= 2 * SHINGLE_WORDS - 1)
-    words, bounds = hash_words(lines.take(pa.array(long)))
-    counts = np.maximum(np.diff(bounds) - SHINGLE_WORDS + 1, 0)
-    long, begins, counts = long[counts > 0], bounds[:-1][counts > 0], counts[counts > 0]
-    owner = np.repeat(np.arange(len(long)), counts)
-    found = shingles(words)[np.arange(len(owner)) + np.repeat(begins - (np.cumsum(counts) - counts), counts)]
+    kept = np.flatnonzero(pc.binary_length(lines).to_numpy(zero_copy_only=False) >= (1 if short else 2 * SHINGLE_WORDS - 1))
+    words, bounds = hash_words(lines.take(pa.array(kept)))
+    lengths = np.diff(bounds)
+    enough = lengths >= (1 if short else SHINGLE_WORDS)
+    kept, begins, lengths = kept[enough], bounds[:-1][enough], lengths[enough]
+    runs = np.zeros(len(words), np.uint64)
+    runs[: max(0, len(words) - SHINGLE_WORDS + 1)] = shingles(words)
+    few = lengths < SHINGLE_WORDS
+    runs[begins[few]] = whole_shingles(words, begins[few], lengths[few])
+    counts = np.maximum(lengths - SHINGLE_WORDS + 1, 1)
+    owner = np.repeat(np.arange(len(kept)), counts)
+    found = runs[np.arange(len(owner)) + np.repeat(begins - (np.cumsum(counts) - counts), counts)]
     by_value = np.argsort(order(found))
     sort = by_value[np.argsort(owner[by_value], kind="stable")]
     found, owner = found[sort], owner[sort]
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
-    return _Lines(row[long], number[long], np.bincount(owner[new], minlength=len(long)), found[new])
+    return _Lines(row[kept], number[kept], np.bincount(owner[new], minlength=len(kept)), found[new])
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
-            lines = _lines(part.column("text"), lambda found: found)
+            lines = _lines(part.column("text"), lambda found: found, short=True)
             ids = [part.column(c).take(pa.array(lines.row)) for c in ("doc_id", "text_key")]
             yield pa.RecordBatch.from_arrays([*ids, pa.array(lines.number, pa.int64()), pa.array(lines.nodes())], ["doc_id", "text_key", "line", "node"])
 
@@ -90,7 +100,8 @@ def _sets(levels: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordBatch
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                lines = _lines(part.column("text"), lambda found: rarity_order(found, levels))
+                # A short line shares its element with its exact repeats alone, which are one node already.
+                lines = _lines(part.column("text"), lambda found: rarity_order(found, levels), short=False)
                 columns = [pa.array(lines.nodes()), pa.array(lines.sizes, pa.int64()), lines.prefixes(percent)]
                 yield pa.RecordBatch.from_arrays(columns, ["node", "n", "prefix"])
 
@@ -133,8 +144,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     Lines end at ``\\n`` and are compared as sets of five-word shingles (A-Z
     folded). A line goes if any earlier line, by ``doc_id`` and place in the text,
     has a Jaccard similarity of ``percent`` % or more to it, whether or not that
-    earlier line stays. Lines of fewer than five words say too little about their
-    origin and always stay.
+    earlier line stays. Lines of one to four words go if an earlier line has the
+    same words. Blank lines always stay.
 
     ``docs`` needs ``doc_id`` and ``text``; all other columns pass unchanged, also one
     called ``removed_lines``, which the new one replaces. Null texts stay null.

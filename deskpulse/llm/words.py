@@ -124,6 +124,15 @@ def shingles(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
     return mix(runs)
 
 
+def whole_shingles(words: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each text of fewer than ``SHINGLE_WORDS`` words, given by first word and count, one shingle of all its words."""
+    sums = counts.astype(np.uint64)
+    for i in range(SHINGLE_WORDS - 1):
+        more = counts > i
+        sums[more] += words[begins[more] + i] * _PLACES[i]
+    return mix(sums)
+
+
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS, short: bool = True) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its ``width``-word shingles, A-Z folded.
 

@@ -92,12 +92,12 @@ def test_repeated_lines_match_brute_force(spark, monkeypatch, block):
         chosen = [rng.choice(lines).split() for _ in range(4)]
         for line in chosen:
             line[rng.randrange(30)] = sentence(rng, 1)
-        texts.append("\n".join([*(" ".join(x) for x in chosen), rng.choice(lines), "short line", ""]))
+        texts.append("\n".join([*(" ".join(x) for x in chosen), rng.choice(lines), "short line", rng.choice(["a b c d", "A b  c", "長い行"]), " ", ""]))
     seen, expected = [], {}
     for i, text in enumerate(texts):
         expected[i] = []
         for k, line in enumerate(text.split("\n")):
-            if len(line.split()) >= 5:
+            if line.split():
                 if any(alike(shingles(line), s) for s in seen):
                     expected[i].append(k)
                 seen.append(shingles(line))
