@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.llm.chat_format import rotate_perspectives
 from deskpulse.llm.decontamination import contained_items
@@ -13,7 +14,9 @@ from deskpulse.llm.mixing import mix_sources
 from deskpulse.llm.ngram_join import with_components
 from deskpulse.llm.quality_classifier import score_quality
 from deskpulse.llm.quality_rules import judge
+from deskpulse.llm.vector_dedup import link_vectors
 from deskpulse.llm.warc import read_records, write_archives
+from deskpulse.llm.whitening import whiten
 from deskpulse.session import run_folder
 
 
@@ -71,3 +74,14 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much every document resembles those labelled good and not toxic, by two language models."""
     good = _table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0")
     return cross_entropy_difference(_table(spark, tables_dir, "documents"), good)
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding, how many others of its label are close to it, and the group that they connect it with."""
+    return link_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, with how exact they are."""
+    found = whiten(_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
