@@ -113,7 +113,7 @@ def test_whitening_equals_one_in_memory(spark, vectors):
         have = np.array([r.whitened for r in rows])
         assert min(np.abs(have - want).max(), np.abs(have + want).max()) < 1e-9
         assert all(r.explained == pytest.approx(values[k] / values.sum()) for r in rows)
-    assert all(r.deviation == sum((n * steps[r.vec_id] - total) ** 2) and r.n == n and r.identity_error < 1e-9 for r in got)
+    assert all(r.deviation == int(((n * steps[r.vec_id] - total) ** 2).sum()) and r.n == n and r.identity_error < 1e-9 for r in got)
 
 
 def test_whitening_of_odd_tables(spark):
