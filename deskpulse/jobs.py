@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.models import SupportModels
 from deskpulse.operators import approx, diagnostics, forecast, identity, labels, marts, quality, reports
 from deskpulse.plans import build, incremental, loading
+from deskpulse.plans.refresh import MartRefresh
 from deskpulse.session import run_folder, shared_folder, use_utc
 from deskpulse.sources.warehouse import Warehouse
-from deskpulse.sources.tables import read_raw_tables
+from deskpulse.sources.schemas import TICKET_EXPORTS
+from deskpulse.sources.tables import read_raw_tables, table_path
 
 
 def models_for(spark: SparkSession, tables_dir: str) -> SupportModels:
@@ -296,6 +298,19 @@ def rebuild_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.rebuild_after_stop(models_for(spark, tables_dir), _warehouse(spark), stop_at="stg_entities")
 
 
+def nightly_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build both marts, merge the nightly ticket exports into them, and return the investor mart's counts.
+
+    The exports are merged twice, as after a run whose success wasn't noticed; the second time finds nothing newer.
+    """
+    refresh = MartRefresh(models_for(spark, tables_dir).raw, _warehouse(spark))
+    refresh.build()
+    exports = spark.read.parquet(table_path(tables_dir, TICKET_EXPORTS))
+    refresh.merge_exports(exports)
+    refresh.merge_exports(exports)
+    return refresh.investor_mart().select("investor_id", *marts.INVESTOR_MART_COLUMNS[14:25])
+
+
 # --- current state, approximations, forecast, label resolution -------------------------
 
 

@@ -1,130 +1,10 @@
-"""Incremental maintenance: merging new tickets into the investor mart, and
-keeping one current version per ticket.
-
-The investor mart is stored with the mergeable state behind its average (sum
-and count of resolution hours) and hash-partitioned into buckets of
-``investor_id``. Merging a batch of new tickets computes per-investor deltas
-(direct-ticket partials and RM-raised counts), rewrites only the buckets that
-hold a changed investor (dynamic partition overwrite), and leaves every other
-bucket's files untouched. The final table equals a full rebuild.
-"""
+"""Keeping one current version per ticket from exports that repeat tickets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.metrics import attribution_note, average_label, rounded_mean
-from deskpulse.operators.marts import (
-    HOURS_N,
-    HOURS_SUM,
-    INVESTOR_MART_COLUMNS,
-    direct_ticket_partials,
-    finish_direct_metrics,
-    investor_support_activity,
-    rm_ticket_attribution,
-)
-
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
-
-_DELTA_COUNTS = [
-    "direct_tickets",
-    "open_tickets",
-    "resolved_tickets",
-    "urgent_priority_tickets",
-    "high_priority_tickets",
-    HOURS_SUM,
-    HOURS_N,
-    "rm_raised_tickets",
-]
-
-
-def bucket_of(investor_id) -> F.Column:
-    return F.pmod(F.xxhash64(investor_id), F.lit(DEFAULT_BUCKETS)).cast("int")
-
-
-def mart_with_state(resolved: DataFrame, enriched: DataFrame) -> DataFrame:
-    """The investor mart plus its mergeable hour sums and a bucket column."""
-    partials = direct_ticket_partials(resolved)
-    mart = investor_support_activity(enriched, finish_direct_metrics(partials), rm_ticket_attribution(resolved, enriched))
-    state = partials.select("investor_id", HOURS_SUM, HOURS_N)
-    return (
-        mart.join(state, "investor_id", "left")
-        .withColumn(HOURS_SUM, F.coalesce(HOURS_SUM, F.lit(0)).cast("bigint"))
-        .withColumn(HOURS_N, F.coalesce(HOURS_N, F.lit(0)).cast("bigint"))
-        .withColumn(BUCKET, bucket_of("investor_id"))
-    )
-
-
-def write_mart_table(mart_state: DataFrame, path: str) -> None:
-    """Write the mart with state as a table partitioned by investor bucket."""
-    mart_state.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-
-
-def read_mart_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*INVESTOR_MART_COLUMNS)
-
-
-def ticket_deltas(new_resolved: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Per investor, what a batch of new resolved tickets adds to the mart."""
-    direct = direct_ticket_partials(new_resolved)
-    rm = rm_ticket_attribution(new_resolved, enriched).select("investor_id", "rm_raised_tickets")
-    joined = direct.join(rm, "investor_id", "full_outer")
-    return joined.select(
-        "investor_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(f"d_{c}") for c in _DELTA_COUNTS],
-        F.col("first_ticket_created_at").alias("d_first"),
-        F.col("last_ticket_created_at").alias("d_last"),
-    )
-
-
-def merge_new_tickets(spark: SparkSession, path: str, new_resolved: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Merge new tickets into the mart table at ``path`` by investor_id; returns the table.
-
-    Only buckets holding a changed investor are rewritten. The changed rows are
-    checkpointed (in the shared checkpoint folder) before the overwrite, so the
-    rewrite never reads the files it replaces.
-    """
-    existing = spark.read.parquet(path)
-    expected = set(INVESTOR_MART_COLUMNS) | {HOURS_SUM, HOURS_N, BUCKET}
-    if not expected <= set(existing.columns):
-        # Only a mart table written by write_mart_table is ever rewritten here.
-        raise ValueError(f"{path} is not a bucketed investor mart table written by write_mart_table")
-    deltas = ticket_deltas(new_resolved, enriched).withColumn(BUCKET, bucket_of("investor_id"))
-    # At most DEFAULT_BUCKETS values, so collecting them is bounded.
-    buckets = sorted(r[BUCKET] for r in deltas.select(BUCKET).distinct().collect())
-    if not buckets:
-        return read_mart_table(spark, path)
-    current = existing.where(F.col(BUCKET).isin(buckets))
-    joined = current.join(deltas.drop(BUCKET), "investor_id", "left")
-    updated = joined.select(
-        *[c for c in INVESTOR_MART_COLUMNS if c not in _DELTA_COUNTS and c not in ("first_ticket_created_at", "last_ticket_created_at")],
-        *[(F.col(c) + F.coalesce(F.col(f"d_{c}"), F.lit(0))).cast("bigint").alias(c) for c in _DELTA_COUNTS],
-        F.least("first_ticket_created_at", "d_first").alias("first_ticket_created_at"),
-        F.greatest("last_ticket_created_at", "d_last").alias("last_ticket_created_at"),
-        BUCKET,
-    )
-    recomputed = (
-        updated.withColumn("total_tickets", F.col("direct_tickets") + F.col("rm_raised_tickets"))
-        .withColumn("avg_resolution_hours", rounded_mean(HOURS_SUM, HOURS_N))
-        .withColumn("avg_resolution_hours_label", average_label("direct_tickets", "avg_resolution_hours"))
-        .withColumn("rm_attribution_note", attribution_note("rm_raised_tickets"))
-        .select(*INVESTOR_MART_COLUMNS, HOURS_SUM, HOURS_N, BUCKET)
-    )
-    staged = recomputed.checkpoint(eager=True)
-    (
-        staged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    return read_mart_table(spark, path)
-
-
-# --- current-state tickets -----------------------------------------------------------
-
 # Status order used to pick the later of two versions with equal resolution times.
 _STATUS_PROGRESS = {"open": 0, "pending": 1, "resolved": 2, "closed": 3}
 

@@ -11,7 +11,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/deskpulse/{purpose}/{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back: computed once, and safe from lost executors."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Report days and display times in UTC, as every job of the library does."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

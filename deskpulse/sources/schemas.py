@@ -11,6 +11,9 @@ ENTITIES = "platform_entities"
 PARTNERS = "platform_partners"
 FUND_CLOSES = "platform_fund_closes"
 
+# Later nightly exports of changed tickets: the ticket columns, when they were exported and a rising row number.
+TICKET_EXPORTS = "ticket_exports"
+
 RAW_TABLE_NAMES = (TICKETS, INVESTORS, RELATIONSHIP_MANAGERS, ENTITIES, PARTNERS, FUND_CLOSES)
 
 

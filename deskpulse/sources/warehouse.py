@@ -52,6 +52,8 @@ class Warehouse:
         """Point the table name at a fully written version folder."""
         full = f"`{namespace}`.`{name}`"
         previous = self._location(full)
+        if previous and previous.removeprefix("file:") == version.removeprefix("file:"):
+            return
         if previous is None:
             self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{version}'")
         else:

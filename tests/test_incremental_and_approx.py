@@ -1,10 +1,9 @@
-"""Incremental merge, current ticket state, approximations, forecast and label resolution."""
+"""Current ticket state, approximations, forecast and label resolution."""
 
 from __future__ import annotations
 
 import math
 import os
-import uuid
 from collections import Counter, defaultdict
 
 import pytest
@@ -13,10 +12,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.models import SupportModels
 from deskpulse.operators import approx, forecast, labels
-from deskpulse.operators.identity import tickets_resolved
-from deskpulse.operators.staging import stg_tickets
 from deskpulse.plans import incremental
-from deskpulse.session import shared_folder
 from deskpulse.sources.schemas import RAW_SCHEMAS, TICKETS
 from deskpulse.sources.tables import read_raw_tables
 
@@ -25,37 +21,6 @@ def _bag(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_merge_new_tickets_equals_full_rebuild(spark, golden):
-    old_rows = [t for t in GOLDEN_TICKETS if t[0] <= 5]
-    new_rows = [t for t in GOLDEN_TICKETS if t[0] > 5] + [GOLDEN_TICKETS[0]]  # a re-sent ticket too
-    old = SupportModels(golden.replace(tickets=spark.createDataFrame(old_rows, RAW_SCHEMAS[TICKETS])))
-    path = f"{shared_folder(spark)}/tests/incremental-{uuid.uuid4().hex}"
-    incremental.write_mart_table(incremental.mart_with_state(old.tickets_resolved, old.investors_enriched), path)
-    new_raw = spark.createDataFrame(new_rows, RAW_SCHEMAS[TICKETS])
-    new_resolved = tickets_resolved(stg_tickets(new_raw), old.stg_investors, old.stg_relationship_managers)
-    merged = incremental.merge_new_tickets(spark, path, new_resolved, old.investors_enriched)
-    full = SupportModels(golden.replace(tickets=spark.createDataFrame(old_rows + new_rows, RAW_SCHEMAS[TICKETS])))
-    assert _bag(merged) == _bag(full.investor_support_activity)
-
-
-def test_merge_leaves_untouched_buckets_alone(spark, golden):
-    m = SupportModels(golden)
-    path = f"{shared_folder(spark)}/tests/incremental-{uuid.uuid4().hex}"
-    incremental.write_mart_table(incremental.mart_with_state(m.tickets_resolved, m.investors_enriched), path)
-    local = path.removeprefix("file:")
-    before = {d: sorted(os.listdir(os.path.join(local, d))) for d in os.listdir(local) if d.startswith("bucket=")}
-    # One new direct ticket for I3 only.
-    new_raw = spark.createDataFrame([(99, "both@example.com", "x", "y", "open", "low", "2024-05-01 10:00:00", None, None, None)], RAW_SCHEMAS[TICKETS])
-    new_resolved = tickets_resolved(stg_tickets(new_raw), m.stg_investors, m.stg_relationship_managers)
-    merged = {r["investor_id"]: r for r in incremental.merge_new_tickets(spark, path, new_resolved, m.investors_enriched).collect()}
-    assert merged["I3"]["direct_tickets"] == 2
-    bucket_i3 = spark.range(1).select(incremental.bucket_of(F.lit("I3"))).first()[0]
-    after = {d: sorted(os.listdir(os.path.join(local, d))) for d in os.listdir(local) if d.startswith("bucket=")}
-    for d, files in before.items():
-        if d != f"bucket={bucket_i3}":
-            assert after[d] == files
-
-
 def test_current_ticket_state_keeps_latest_version(spark, golden):
     snapshot = (4, "r1@example.com", "Requester 4", "Subject 4", "resolved", "urgent", "2024-02-10 09:00:00", "2024-02-12 09:00:00", "kyc", "Alder")
     rows = GOLDEN_TICKETS + [snapshot, GOLDEN_TICKETS[0]]
@@ -167,12 +132,3 @@ def test_forecast_beats_observed_counts_on_held_out_closes(spark, odd_models):
     forecast_error = sum(abs(fc[c]["forecast_tickets"] - actual[c]) for c in held_out)
     observed_error = sum(abs(fc[c]["observed_tickets"] - actual[c]) for c in held_out)
     assert forecast_error < observed_error
-
-
-def test_merge_refuses_a_table_it_did_not_write(spark, golden):
-    path = f"{shared_folder(spark)}/tests/foreign-{uuid.uuid4().hex}"
-    spark.range(3).write.parquet(path)
-    m = SupportModels(golden)
-    with pytest.raises(ValueError, match="not a bucketed investor mart"):
-        incremental.merge_new_tickets(spark, path, m.tickets_resolved, m.investors_enriched)
-    assert spark.read.parquet(path).count() == 3
