@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.models import SupportModels
-from deskpulse.operators import approx, diagnostics, forecast, identity, labels, marts, quality, reports
+from deskpulse.operators import approx, backlog, candidates, diagnostics, forecast, identity, labels, marts, mentions, quality, reports
 from deskpulse.plans import build, incremental, loading
 from deskpulse.plans.refresh import MartRefresh
 from deskpulse.session import run_folder, shared_folder, use_utc
@@ -298,6 +298,10 @@ def rebuild_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.rebuild_after_stop(models_for(spark, tables_dir), _warehouse(spark), stop_at="stg_entities")
 
 
+def _ticket_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, TICKET_EXPORTS))
+
+
 def nightly_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build both marts, merge the nightly ticket exports into them, and return the investor mart's counts.
 
@@ -305,12 +309,29 @@ def nightly_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     refresh = MartRefresh(models_for(spark, tables_dir).raw, _warehouse(spark))
     refresh.build()
-    exports = spark.read.parquet(table_path(tables_dir, TICKET_EXPORTS))
+    exports = _ticket_exports(spark, tables_dir)
     refresh.merge_exports(exports)
     refresh.merge_exports(exports)
     return refresh.investor_mart().select("investor_id", *marts.INVESTOR_MART_COLUMNS[14:25])
 
 
+def unknown_requester_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    columns = ["requester_email", "ticket_id"]
+    tickets = m.raw.tickets.select(*columns).unionByName(_ticket_exports(spark, tables_dir).select(*columns))
+    return candidates.unknown_requester_candidates(tickets, m.stg_investors, m.stg_relationship_managers)
+
+
+def fund_mention_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models_for(spark, tables_dir)
+    return mentions.fund_mention_pressure(m.stg_fund_closes, m.stg_tickets)
+
+
+def ticket_backlog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return backlog.ticket_backlog_history(_ticket_exports(spark, tables_dir))
+
+
 # --- current state, approximations, forecast, label resolution -------------------------
 
 
