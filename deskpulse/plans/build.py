@@ -3,8 +3,8 @@
 ``warehouse_build`` runs the models in dependency order. After each model its
 own declared checks run; a model whose upstream failed a check, or was
 skipped, is skipped and publishes nothing. Staging and intermediate models are
-published as session views (lazy, so they read current data whenever they are
-queried); the two marts are written as tables through ``Warehouse``, which
+published as session views, which read the stored tables whenever they are
+queried; the two marts are written as tables through ``Warehouse``, which
 swaps a table to a new version only after the write has committed, so an
 interrupted build never exposes a partial table.
 """
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,19 +20,12 @@ from pyspark.sql import types as T
 from deskpulse.models import SupportModels
 from deskpulse.operators.marts import MODEL_CTES_SQL
 from deskpulse.operators.quality import checks_for, quality_report
+from deskpulse.plans.views import VIEW_NAMES, create_view
+from deskpulse.session import written_once
+from deskpulse.sources.schemas import RAW_TABLE_NAMES
 from deskpulse.sources.warehouse import ANALYTICS_NAMESPACE, Warehouse
 
-# Published names of the eight view models and the two mart tables.
-VIEW_NAMES = {
-    "stg_tickets": "stg_freshdesk_tickets",
-    "stg_investors": "stg_platform_investors",
-    "stg_relationship_managers": "stg_platform_relationship_managers",
-    "stg_entities": "stg_platform_entities",
-    "stg_partners": "stg_platform_partners",
-    "stg_fund_closes": "stg_platform_fund_closes",
-    "investors_enriched": "int_investors_enriched",
-    "tickets_resolved": "int_tickets_requester_resolved",
-}
+# Published names of the two mart tables.
 MART_TABLES = {
     "investor_support_activity": "mart_investor_support_activity",
     "fund_close_pressure": "mart_fund_close_pressure",
@@ -63,6 +55,9 @@ BUILD_REPORT_SCHEMA = T.StructType(
     ]
 )
 
+# Columns of resolved tickets that neither checks nor marts read.
+UNUSED_TEXT = ("requester_name", "subject", "tags")
+
 BUILT = "built"
 SKIPPED = "skipped"
 
@@ -82,20 +77,34 @@ def _count_rows(frames: dict[str, DataFrame], key: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _register(models: SupportModels, model: str) -> None:
+    """Publish a view model: over stored tables as SQL that reads them anew, over given DataFrames as it is."""
+    raw = models.raw
+    if set(raw.paths) == set(RAW_TABLE_NAMES):
+        create_view(raw.tickets.sparkSession, model, raw.paths)
+    else:
+        models.relation(model).createOrReplaceTempView(VIEW_NAMES[model])
+
+
 def publish_views(models: SupportModels) -> DataFrame:
     """Register the eight staging and intermediate models as session views; report their sizes."""
     spark = models.raw.tickets.sparkSession
-    for model, view in VIEW_NAMES.items():
-        models.relation(model).createOrReplaceTempView(view)
+    for model in VIEW_NAMES:
+        _register(models, model)
     return _count_rows({view: spark.table(view) for view in VIEW_NAMES.values()}, "view_name")
 
 
 def publish_marts(models: SupportModels, warehouse: Warehouse, namespace: str = ANALYTICS_NAMESPACE) -> DataFrame:
-    """Write both marts as tables, replacing earlier content; report their sizes."""
-    written = {
-        table: warehouse.replace_table(models.relation(model), namespace, table) for model, table in MART_TABLES.items()
-    }
-    return _count_rows(written, "table_name")
+    """Write both marts as tables, replacing earlier content; report their sizes.
+
+    Neither table changes before both are written, so a publish that stops while
+    writing leaves both as they were, and can simply be run again.
+    """
+    warehouse.ensure_namespace(namespace)
+    versions = {table: warehouse.write_version(models.relation(model), namespace, table) for model, table in MART_TABLES.items()}
+    for table, version in versions.items():
+        warehouse.publish_version(namespace, table, version)
+    return _count_rows({table: warehouse.table(namespace, table) for table in versions}, "table_name")
 
 
 def write_mart(
@@ -120,39 +129,32 @@ def warehouse_build(
     warehouse.ensure_namespace(namespace)
     ok: dict[str, bool] = {}
     report: list[tuple] = []
-    cached: list[DataFrame] = []
-    try:
-        for model in BUILD_ORDER:
-            name = published_name(model)
-            if not all(ok.get(dep, False) for dep in MODEL_DEPENDENCIES[model]):
-                ok[model] = False
-                report.append((name, SKIPPED, None, None))
-                continue
-            df = models.relation(model)
-            if model in MART_TABLES:
-                version = warehouse.write_version(df, namespace, name)
-                if stop_at == model:
-                    raise BuildStopped(model)
-                warehouse.publish_version(namespace, name, version)
-                built = warehouse.table(namespace, name)
-            else:
-                if stop_at == model:
-                    raise BuildStopped(model)
-                if model == "tickets_resolved":
-                    # Both marts and the checks read it; keep it for the build.
-                    df.persist(StorageLevel.MEMORY_AND_DISK)
-                    cached.append(df)
-                df.createOrReplaceTempView(name)
-                built = spark.table(name)
-            failed = 0
-            if checks_for(model):
-                checks = quality_report(lambda _m, b=built: b, models=[model]).collect()
-                failed = sum(1 for c in checks if not c["passed"])
-            ok[model] = failed == 0
-            report.append((name, BUILT, built.count(), failed))
-    finally:
-        for df in cached:
-            df.unpersist()
+    for model in BUILD_ORDER:
+        name = published_name(model)
+        if not all(ok.get(dep, False) for dep in MODEL_DEPENDENCIES[model]):
+            ok[model] = False
+            report.append((name, SKIPPED, None, None))
+            continue
+        if model in MART_TABLES:
+            version = warehouse.write_version(models.relation(model), namespace, name)
+            if stop_at == model:
+                raise BuildStopped(model)
+            warehouse.publish_version(namespace, name, version)
+            built = warehouse.table(namespace, name)
+        else:
+            if stop_at == model:
+                raise BuildStopped(model)
+            _register(models, model)
+            if model == "tickets_resolved":
+                # The checks and both marts read it; free text is of no use to them.
+                models.tickets_resolved = written_once(models.tickets_resolved.drop(*UNUSED_TEXT), "resolved-tickets")
+            built = models.relation(model)
+        failed = 0
+        if checks_for(model):
+            checks = quality_report(lambda _m, b=built: b, models=[model]).collect()
+            failed = sum(1 for c in checks if not c["passed"])
+        ok[model] = failed == 0
+        report.append((name, BUILT, built.count(), failed))
     return spark.createDataFrame(report, BUILD_REPORT_SCHEMA)
 
 

@@ -33,6 +33,7 @@ class RawTables:
 
     Tables may be given directly or opened on first use by ``loader`` (table
     name -> DataFrame), so a job that needs one table never lists the others.
+    ``paths`` may say where tables are stored, for views that read them anew.
     """
 
     def __init__(
@@ -44,6 +45,7 @@ class RawTables:
         partners: DataFrame | None = None,
         fund_closes: DataFrame | None = None,
         loader: Callable[[str], DataFrame] | None = None,
+        paths: dict[str, str] | None = None,
     ):
         given = {
             TICKETS: tickets,
@@ -55,6 +57,7 @@ class RawTables:
         }
         self._frames = {k: v for k, v in given.items() if v is not None}
         self._loader = loader
+        self.paths = {name: path for name, path in (paths or {}).items() if name not in self._frames}
         missing = [k for k in given if k not in self._frames]
         if missing and loader is None:
             raise ValueError(f"no DataFrame and no loader for {', '.join(missing)}")
@@ -93,9 +96,8 @@ class RawTables:
 
     def replace(self, **changes: DataFrame) -> RawTables:
         """The same tables with some replaced (by field name, e.g. ``tickets=...``)."""
-        frames = {field: self._frames.get(name) for field, name in _FIELDS.items()}
-        frames.update(changes)
-        return RawTables(**frames, loader=self._loader)
+        given = {field: self._frames.get(name) for field, name in _FIELDS.items() if name not in self.paths}
+        return RawTables(**(given | changes), loader=self._loader, paths=self.paths)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -142,4 +144,4 @@ def read_raw_tables(spark: SparkSession, tables_dir: str, min_ticket_partitions:
         df = read_table(spark, tables_dir, name)
         return spread(df, min_ticket_partitions) if name == TICKETS else df
 
-    return RawTables(loader=load)
+    return RawTables(loader=load, paths={name: table_path(tables_dir, name) for name in _FIELDS.values()})

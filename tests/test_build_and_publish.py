@@ -10,9 +10,11 @@ from support_desk_rows import rows_by
 
 from deskpulse.models import SupportModels
 from deskpulse.plans import build, loading
+from deskpulse.plans.views import VIEW_NAMES
 from deskpulse.session import shared_folder
 from deskpulse.sources.csv_exports import read_csv_export, write_csv_export
 from deskpulse.sources.schemas import RAW_TABLE_NAMES, TICKETS
+from deskpulse.sources.tables import read_raw_tables
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming.tickets import latest_per_key
 
@@ -134,3 +136,61 @@ def test_rebuild_after_stop_equals_clean_build(spark, golden):
 def test_latest_per_key_ignores_replayed_batches(spark):
     log = spark.createDataFrame([(1, 1, 0), (1, 2, 1), (1, 2, 1), (2, 1, 1)], "k int, n int, batch_id int")
     assert sorted(map(tuple, latest_per_key(log, ["k"], ["n"]).collect())) == [(1, 2), (2, 1)]
+
+
+@pytest.fixture(params=["golden", "odd"])
+def stored(request, spark, golden):
+    """Raw tables in a folder: the golden case, written for the test, or the odd tables."""
+    if request.param == "odd":
+        return f"{request.getfixturevalue('data_root')}/odd"
+    folder = _folder(spark, "stored")
+    for name, df in golden.by_name().items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_published_views_hold_the_models_rows(spark, stored):
+    m = SupportModels(read_raw_tables(spark, stored))
+    build.publish_views(m)
+    for model, view in VIEW_NAMES.items():
+        want, got = m.relation(model), spark.table(view)
+        assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in want.schema]
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_views_show_rows_that_arrive_after_publishing(spark, golden):
+    folder = _folder(spark, "growing")
+    for name, df in golden.by_name().items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    build.publish_views(SupportModels(read_raw_tables(spark, folder)))
+    views = ("stg_freshdesk_tickets", "int_tickets_requester_resolved", "stg_platform_entities")
+    before = [spark.table(v).count() for v in views]
+    golden.tickets.limit(3).write.mode("append").parquet(f"{folder}/freshdesk_tickets.parquet")
+    assert [spark.table(v).count() for v in views] == [before[0] + 3, before[1] + 3, before[2]]
+
+
+def test_a_publish_that_stops_leaves_both_marts_whole(spark, golden):
+    """Stopped while the second mart is being written; a reader that began before gets all its rows afterwards."""
+    warehouse = Warehouse(spark, _folder(spark, "stopped"))
+    few = SupportModels(golden.replace(tickets=golden.tickets.where("ticket_id < 4")))
+    build.publish_marts(few, warehouse, "stopped")
+    tables = {t: warehouse.table("stopped", t) for t in build.MART_TABLES.values()}
+    before = {t: sorted(map(str, df.collect())) for t, df in tables.items()}
+
+    class Stopping(Warehouse):
+        def write_version(self, df, namespace, name):
+            if name == "mart_fund_close_pressure":
+                super().write_version(df.limit(1), namespace, name)
+                raise build.BuildStopped(name)
+            return super().write_version(df, namespace, name)
+
+    with pytest.raises(build.BuildStopped):
+        build.publish_marts(SupportModels(golden), Stopping(spark, warehouse.root), "stopped")
+    assert {t: sorted(map(str, warehouse.table("stopped", t).collect())) for t in tables} == before
+    reader = warehouse.table("stopped", "mart_investor_support_activity").toLocalIterator()
+    read = [next(reader)]
+    build.publish_marts(SupportModels(golden), warehouse, "stopped")
+    assert sorted(map(str, [*read, *reader])) == before["mart_investor_support_activity"]
+    clean = SupportModels(golden)
+    for model, table in build.MART_TABLES.items():
+        assert sorted(map(str, warehouse.table("stopped", table).collect())) == sorted(map(str, clean.relation(model).collect()))
