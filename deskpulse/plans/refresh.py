@@ -259,3 +259,14 @@ class MartRefresh:
         renewed = marts.fund_close_pressure_from_days(closes.join(dates, "scheduled_close_date", "left_semi"), days)
         kept = self._read(parts, PRESSURE_MART).join(dates, "scheduled_close_date", "left_anti")
         return renewed.unionByName(kept)
+
+
+# Reference SQL (DuckDB): the investor mart built anew from the tickets with every export merged in.
+_MERGED_TICKETS_SQL = """merged_tickets AS (
+  SELECT * FROM freshdesk_tickets WHERE ticket_id NOT IN (SELECT ticket_id FROM ticket_exports)
+  UNION ALL
+  SELECT * EXCLUDE (export_row_id, exported_at) FROM ticket_exports
+  QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY exported_at DESC, export_row_id DESC) = 1
+)"""
+NIGHTLY_MART_REFRESH_SQL = f"""WITH {_MERGED_TICKETS_SQL}, {marts.MODEL_CTES_SQL.replace('FROM freshdesk_tickets', 'FROM merged_tickets')}
+SELECT {', '.join(('investor_id', *marts.INVESTOR_MART_COLUMNS[14:25]))} FROM investor_support_activity"""
