@@ -358,6 +358,12 @@ def close_pressure_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.close_pressure_forecast(m.stg_fund_closes, m.tickets_resolved)
 
 
+def close_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far earlier forecasts of pre-close tickets would have been from what came."""
+    m = models_for(spark, tables_dir)
+    return forecast.forecast_backtest(m.stg_fund_closes, m.tickets_resolved)
+
+
 def partner_label_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = models_for(spark, tables_dir)
     return labels.partner_label_resolution(m.stg_tickets, m.stg_partners)

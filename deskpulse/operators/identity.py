@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import DEFAULT_HOT_SHARE, DIRECTORY_BROADCAST_MAX_ROWS, directory_join
+from deskpulse.operators.joins import DIRECTORY_BROADCAST_MAX_ROWS, directory_join
 from deskpulse.operators.staging import STAGING_CTES_SQL
 
 INVESTOR = "investor"
@@ -77,14 +77,15 @@ def tickets_resolved(
     stg_investors: DataFrame,
     stg_rms: DataFrame,
     hot_emails: list | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
+    hot_share: float | None = None,
     max_broadcast_rows: int = DIRECTORY_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """One row per (ticket row, matching directory row); unmatched tickets once as ``unknown``.
 
     The email directory is broadcast when it has at most ``max_broadcast_rows``
     rows; otherwise the tickets' hot sender addresses are salted. ``hot_emails``
-    gives them; when None they are found with one frequent-items pass.
+    gives them; when None they are found with one frequent-items pass, as those with
+    at least ``hot_share`` of the tickets, by default an even share of a partition.
     """
     directory = requester_directory(stg_investors, stg_rms)
     joined = directory_join(

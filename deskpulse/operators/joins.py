@@ -47,6 +47,11 @@ def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) -> l
     return hot_keys_by_column(df, [key], min_share)[key]
 
 
+def partition_share(partitions: int) -> float:
+    """The share of rows from which a key is hot: more than an even part for each partition."""
+    return max(MIN_HOT_SHARE, min(DEFAULT_HOT_SHARE, 1 / partitions))
+
+
 def default_salts(spark_conf_partitions: int) -> int:
     return max(2, min(MAX_SALTS, spark_conf_partitions))
 
@@ -127,8 +132,7 @@ def directory_join(
         return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
     partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if hot is None:
-        # A key is hot once it outweighs an even share of the partitions.
-        hot = hot_keys(big, big_key, hot_share or max(MIN_HOT_SHARE, min(DEFAULT_HOT_SHARE, 1 / partitions)))
+        hot = hot_keys(big, big_key, hot_share or partition_share(partitions))
     salts = default_salts(partitions)
     return skew_join(big, small, big_key, small_key, how, hot, salts, salt_seed_cols)
 

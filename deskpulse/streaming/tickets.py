@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.metrics import count_where, is_open, pressure_rating
+from deskpulse.functions.text import trim_lower
 from deskpulse.functions.time import utc_day
 from deskpulse.operators.identity import tickets_resolved
-from deskpulse.operators.joins import row_count_at_most
+from deskpulse.operators.joins import DIRECTORY_BROADCAST_MAX_ROWS, hot_keys, partition_share, row_count_at_most
 from deskpulse.operators.marts import CLOSE_COLUMNS, DATE_BROADCAST_MAX_ROWS, PRE_CLOSE_WINDOW_DAYS
 from deskpulse.operators.staging import stg_tickets
 from deskpulse.sources.schemas import RAW_SCHEMAS, TICKETS
@@ -36,10 +37,11 @@ from deskpulse.sources.warehouse import Warehouse
 
 STREAM_NAMESPACE = "streams"
 EPOCH = "batch_id"
+FILES_PER_BATCH = 1000
 
 
-def ticket_stream(spark: SparkSession, incoming: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw ticket rows from Parquet files arriving in ``incoming``."""
+def ticket_stream(spark: SparkSession, incoming: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Raw ticket rows from Parquet files arriving in ``incoming``, at most ``files_per_batch`` at a time."""
     raw = (
         spark.readStream.schema(RAW_SCHEMAS[TICKETS])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -48,9 +50,30 @@ def ticket_stream(spark: SparkSession, incoming: str, files_per_batch: int = 1)
     return conform(raw, TICKETS)
 
 
-def resolve_stream(raw_tickets: DataFrame, stg_investors: DataFrame, stg_rms: DataFrame) -> DataFrame:
-    """Stage each arriving ticket and resolve its requester against the static directories."""
-    return tickets_resolved(stg_tickets(raw_tickets), stg_investors, stg_rms, hot_emails=[])
+def busy_senders(spark: SparkSession, incoming: str) -> list[str]:
+    """Addresses that sent a large share of the tickets that have arrived in ``incoming`` so far; empty before the first."""
+    tickets = spark.read.schema(RAW_SCHEMAS[TICKETS]).parquet(incoming)
+    share = partition_share(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return hot_keys(tickets.select(trim_lower("requester_email").alias("sender")), "sender", share)
+
+
+def resolve_stream(
+    raw_tickets: DataFrame,
+    stg_investors: DataFrame,
+    stg_rms: DataFrame,
+    incoming: str | None = None,
+    max_broadcast_rows: int = DIRECTORY_BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Stage each arriving ticket and resolve its requester against the static directories.
+
+    Directories of more than ``max_broadcast_rows`` emails are joined by shuffle. A
+    stream can't be searched for busy senders, so they are taken from the files that
+    have arrived in ``incoming`` when it starts, and their tickets are spread over many
+    tasks; a restart takes in senders that became busy since.
+    """
+    emails = stg_investors.select("email").unionByName(stg_rms.select("email"))
+    hot = [] if incoming is None or row_count_at_most(emails, max_broadcast_rows) else busy_senders(raw_tickets.sparkSession, incoming)
+    return tickets_resolved(stg_tickets(raw_tickets), stg_investors, stg_rms, hot_emails=hot, max_broadcast_rows=max_broadcast_rows)
 
 
 def _run(writer, checkpoint: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter, defaultdict
@@ -132,3 +133,16 @@ def test_forecast_beats_observed_counts_on_held_out_closes(spark, odd_models):
     forecast_error = sum(abs(fc[c]["forecast_tickets"] - actual[c]) for c in held_out)
     observed_error = sum(abs(fc[c]["observed_tickets"] - actual[c]) for c in held_out)
     assert forecast_error < observed_error
+
+
+def test_forecast_beats_a_constant_rate(odd_models):
+    """Forecasts from tickets before a day, held against the tickets that came after it."""
+    for cutoff in (dt.date(2025, 3, 1), dt.date(2025, 9, 1)):
+        closes, error, constant = forecast.forecast_error(odd_models.stg_fund_closes, odd_models.tickets_resolved, cutoff).first()
+        assert closes > 5 and error < 0.2 and error < constant / 2
+
+
+def test_forecast_without_tickets_or_closes(odd_models):
+    none = odd_models.tickets_resolved.limit(0)
+    assert {r.forecast_tickets for r in forecast.close_pressure_forecast(odd_models.stg_fund_closes, none).collect()} <= {0.0, None}
+    assert forecast.close_pressure_forecast(odd_models.stg_fund_closes.limit(0), odd_models.tickets_resolved).collect() == []

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.models import SupportModels
 from deskpulse.operators import enrichment, identity
-from deskpulse.operators.joins import hot_keys, hot_keys_by_column, skew_join
+from deskpulse.operators.joins import SALT_COL, hot_keys, hot_keys_by_column, skew_join
 from deskpulse.operators.ordering import number_rows
 
 
@@ -49,3 +49,22 @@ def test_number_rows_is_a_total_order(spark):
     numbered = number_rows(df, [F.col("y"), F.col("x")], "pos", ranges=5).collect()
     ordered = sorted(numbered, key=lambda r: (r["y"], r["x"]))
     assert [r["pos"] for r in ordered] == list(range(1, 501))
+
+
+def test_senders_below_one_percent_are_spread_over_many_partitions(spark):
+    """With many partitions, a key that outweighs one of them is salted, however small its share. Senders are made up."""
+    tickets = spark.range(20_000).select(
+        F.when(F.col("id") % 200 == 0, "busy@x.example").otherwise(F.concat(F.col("id"), F.lit("@x.example"))).alias("requester_email"),
+        *[F.lit(None).cast("string").alias(c) for c in identity.STG_TICKET_COLUMNS if c != "requester_email"],
+    )
+    investors = spark.createDataFrame([("I1", "busy@x.example", "E1", "RM1")], "investor_id string, email string, entity_id string, relationship_manager_id string")
+    managers = spark.createDataFrame([("RM1", "rae@x.example")], "rm_id string, email string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1000)
+    try:
+        resolved = identity.tickets_resolved(tickets, investors, managers, max_broadcast_rows=0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    plan = resolved._jdf.queryExecution().toString()
+    assert SALT_COL in plan and "busy@x.example" in plan
+    assert resolved.where("matched_investor_id = 'I1'").count() == 100

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.models import SupportModels
 from deskpulse.operators import diagnostics, reports
+from deskpulse.operators.joins import SALT_COL
 from deskpulse.session import shared_folder
 from deskpulse.sources.schemas import RAW_SCHEMAS, TICKETS
 from deskpulse.sources.warehouse import Warehouse
@@ -40,12 +41,12 @@ def test_stream_resolution_and_counts_equal_batch(spark, golden):
     wh = Warehouse(spark, f"{run}/tables")
 
     def go():
-        raw = streaming.ticket_stream(spark, f"{run}/in")
+        raw = streaming.ticket_stream(spark, f"{run}/in", files_per_batch=1)
         resolved = streaming.resolve_stream(raw, m.stg_investors, m.stg_relationship_managers)
         out = {
             "resolved": streaming.stream_tickets_resolved(resolved, f"{run}/sink", f"{run}/ck1"),
             "live": streaming.stream_live_workload(
-                streaming.resolve_stream(streaming.ticket_stream(spark, f"{run}/in"), m.stg_investors, m.stg_relationship_managers),
+                streaming.resolve_stream(streaming.ticket_stream(spark, f"{run}/in", files_per_batch=1), m.stg_investors, m.stg_relationship_managers),
                 wh,
                 f"{run}/ck2",
             ),
@@ -65,11 +66,11 @@ def test_stream_daily_pre_close_and_duplicates(spark, golden):
     wh = Warehouse(spark, f"{run}/tables")
 
     def go():
-        staged = SupportModels(golden.replace(tickets=streaming.ticket_stream(spark, f"{run}/in"))).stg_tickets
+        staged = SupportModels(golden.replace(tickets=streaming.ticket_stream(spark, f"{run}/in", files_per_batch=1))).stg_tickets
         daily = streaming.stream_daily_ticket_volume(staged, wh, f"{run}/ck1")
-        resolved = streaming.resolve_stream(streaming.ticket_stream(spark, f"{run}/in"), m.stg_investors, m.stg_relationship_managers)
+        resolved = streaming.resolve_stream(streaming.ticket_stream(spark, f"{run}/in", files_per_batch=1), m.stg_investors, m.stg_relationship_managers)
         pressure = streaming.stream_pre_close_counts(resolved, m.stg_fund_closes, wh, f"{run}/ck2")
-        dups = streaming.stream_duplicate_tickets(streaming.ticket_stream(spark, f"{run}/in"), f"{run}/changes", f"{run}/ck3")
+        dups = streaming.stream_duplicate_tickets(streaming.ticket_stream(spark, f"{run}/in", files_per_batch=1), f"{run}/changes", f"{run}/ck3")
         return daily, pressure, dups
 
     (daily, pressure, dups), all_rows = _waves(spark, run, GOLDEN_TICKETS, go)
@@ -82,3 +83,18 @@ def test_stream_daily_pre_close_and_duplicates(spark, golden):
     assert _bag(pressure) == _bag(want_pressure)
     want_dups = diagnostics.duplicate_ticket_ids(batch.raw.tickets).select("ticket_id", "occurrences")
     assert _bag(dups) == _bag(want_dups) == [(1, 2)]
+
+
+def test_busy_senders_are_spread_in_streams_with_large_directories(spark, golden):
+    """Above the broadcast limit, with the same rows as the batch model. The busy sender is made up for the test."""
+    run = f"{shared_folder(spark)}/tests/stream-{uuid.uuid4().hex}"
+    m = SupportModels(golden)
+    rows = GOLDEN_TICKETS + [(100 + i, " A@example.com", *GOLDEN_TICKETS[0][2:]) for i in range(200)]
+    _arrive(spark, f"{run}/in", rows)
+    assert "a@example.com" in streaming.busy_senders(spark, f"{run}/in")
+    stream = streaming.ticket_stream(spark, f"{run}/in")
+    resolved = streaming.resolve_stream(stream, m.stg_investors, m.stg_relationship_managers, f"{run}/in", max_broadcast_rows=1)
+    plan = resolved._jdf.queryExecution().toString()
+    assert SALT_COL in plan and "a@example.com" in plan
+    got = streaming.stream_tickets_resolved(resolved, f"{run}/sink", f"{run}/ck")
+    assert _bag(got) == _bag(SupportModels(golden.replace(tickets=spark.createDataFrame(rows, RAW_SCHEMAS[TICKETS]))).tickets_resolved)
