@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_TURNS = 512
 _START, _END = "<|im_start|>", "<|im_end|>\n"
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_turns: int = PART_TURNS) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_turns: int | None = None) -> DataFrame:
     """``(conv_id, assistant, part, text, mask, n_messages)``: each dialogue from each participant's side.
 
     ``turns`` has ``conv_id, turn, text`` and a column naming the speaker. In the
@@ -20,8 +19,8 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_turns: int
     in characters from 0, that the assistant says: the text and the closing mark,
     to be learnt.
 
-    A dialogue is rendered in parts by turn number, ``part_turns`` turns each, so
-    that a very long one never gathers in one task. Turns with the same number
+    A dialogue is rendered whole, unless ``part_turns`` is given: then in parts of so many
+    turn numbers each, for dialogues too long for one text. Turns with the same number
     follow each other by speaker and text; exact repeats count once. A null turn
     comes first, a null text is empty, a null speaker is called ``unknown``. Rows
     without ``conv_id`` belong to no dialogue: each different one is rendered alone.
@@ -30,7 +29,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_turns: int
     who = F.regexp_replace(F.coalesce(F.col(speaker), F.lit("unknown")), r"[<>|\s]+", "_")
     text = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", speaker, "text"))
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part")
+    part = (F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)) if part_turns else F.lit(0)).cast("bigint").alias("part")
     said = turns.select("conv_id", alone.alias("alone"), part, F.struct(F.col("turn"), who.alias("who"), text.alias("text")).alias("message"))
     parts = said.groupBy("conv_id", "alone", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
 

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.sampling import is_held_out, sample_ids
+from deskpulse.llm.sampling import is_held_out, sample_groups
 from deskpulse.llm.words import flat_text, text_slices
 
 MAX_LABELLED = 6000
+LEAST_LABELLED = 100
 LANDMARKS = 400
 RIDGE = 1e-3
 NGRAMS = (2, 3, 4)
@@ -109,14 +110,16 @@ def _predict(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Itera
 def identify_languages(docs: DataFrame, max_labelled: int = MAX_LABELLED, seed: int = 0) -> DataFrame:
     """``(doc_id, held_out, lang_pred, score)`` for each row of ``docs`` (``doc_id, text, lang``).
 
-    Learns from at most ``max_labelled`` documents with a language outside the
-    held-out fold, chosen by a hash of their ids; predicts from the whole text alone.
+    Learns from about ``max_labelled`` documents with a language outside the
+    held-out fold, chosen by a hash of their ids: as many of each language, and at least ``LEAST_LABELLED`` where there are
+    so many, so that a rare one is learnt too. Predicts from the whole text alone.
     Texts that are null or without letters are ``und`` with score 0, as are all texts
     if no row has a language. Rows without an id are predicted and never learnt from.
     """
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").filter(~is_held_out(F.col("doc_id")))
-    rows = labelled.join(sample_ids(labelled, max_labelled, seed), "doc_id").select("doc_id", "text", "lang")
-    rows = rows.mapInArrow(_pack, f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, lang string, packed binary").toArrow().sort_by("doc_id")
+    rows = labelled.join(F.broadcast(sample_groups(labelled.select("doc_id", "lang"), "lang", max_labelled, LEAST_LABELLED, seed)), "doc_id").select("doc_id", "text", "lang")
+    rows = rows.mapInArrow(_pack, "doc_id bigint, lang string, packed binary").toArrow().sort_by("doc_id")
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not rows.num_rows:
         return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))

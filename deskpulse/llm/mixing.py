@@ -28,6 +28,7 @@ BLOCK_WORDS = 128
 SHARD_SLOTS = 4096
 _CHUNK_DOCS = 5000
 _MOST_DRAWN = 10**9  # numpy's limit for hypergeometric draws
+_FEW = 10**5
 
 
 @dataclass(frozen=True)
@@ -75,12 +76,35 @@ def permute(i: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def draw_without_return(counts: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of ``size`` blocks, drawn at random from ``counts`` blocks of each source, belong to each source.
+
+    Beyond numpy's limit the draw uses what it tends to: a binomial one for a source
+    with few blocks among many others, a normal one for a source with many.
+    """
+    total = int(counts.sum())
+    if total < _MOST_DRAWN:
+        return rng.multivariate_hypergeometric(counts, size, method="marginals")
+    drawn = np.zeros_like(counts)
+    for i, count in enumerate(counts.tolist()):
+        share, others = size / total, total - count
+        if count < _FEW:
+            x = int(rng.binomial(count, share))
+        else:
+            x = round(rng.normal(count * share, (count * share * (others / total) * (total - size) / max(total - 1, 1)) ** 0.5))
+        # No more than there are or are wanted, and no fewer than the other sources leave open.
+        drawn[i] = min(max(x, size - others, 0), count, size)
+        size, total = size - int(drawn[i]), others
+        if not total:
+            break
+    return drawn
+
+
 def shard_draws(slots: np.ndarray, shard_slots: int, seed: int, first: int, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(shard, counts, before)`` for the shards from ``first`` to ``end``: blocks by source in it, and in all shards before it.
 
     The totals are split in halves again and again, so one shard costs a
-    logarithmic number of draws and none depends on another task. Totals too
-    large for numpy's draws are halved in exact proportion instead.
+    logarithmic number of draws and none depends on another task.
     """
     shards = -(-int(slots.sum()) // shard_slots)
 
@@ -91,12 +115,7 @@ def shard_draws(slots: np.ndarray, shard_slots: int, seed: int, first: int, end:
             yield a, here, before
             return
         middle = (a + b) // 2
-        size, total = (middle - a) * shard_slots, int(here.sum())
-        if total < _MOST_DRAWN:
-            left = np.random.default_rng([seed, a, b]).multivariate_hypergeometric(here, size, method="marginals")
-        else:
-            edges = [int(c) * size // total for c in np.concatenate([[0], np.cumsum(here)])]
-            left = np.minimum(np.diff(edges), here)
+        left = draw_without_return(here, (middle - a) * shard_slots, np.random.default_rng([seed, a, b]))
         yield from split(a, middle, left, before)
         yield from split(middle, b, here - left, before + left)
 
@@ -212,4 +231,5 @@ def mix_sources(
     first = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     last = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
     spans = spans.select("number", "block", "source", "doc_id", "text_key", "start", first.alias("first_word"), (last - first).alias("n_words"))
-    return Mixture(documents, slots.join(spans, ["number", "block"]))
+    # Spark takes the mix for small, by the few rows that it is made from, and would send all of it to every task.
+    return Mixture(documents, slots.hint("merge").join(spans, ["number", "block"]))

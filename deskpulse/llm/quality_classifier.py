@@ -149,6 +149,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
     row. Null and empty texts get the score of a text without words; rows without an
     id are scored and never learnt from. Without labels all scores are 0.5.
     """
+    docs, labels = (df.withColumn("doc_id", F.col("doc_id").cast("bigint")) for df in (docs, labels))
     learn = docs.filter(~is_held_out(F.col("doc_id")))
     trusted = labels.filter((F.col("quality") == 1) & ~is_held_out(F.col("doc_id")))
     model = train(learn, trusted)

@@ -112,10 +112,10 @@ def test_repeated_lines_match_brute_force(spark, monkeypatch, block):
 def test_quality_measures(spark, docs, rows):
     found = judge(docs)
     assert found.count() == len(rows)
-    text = "a b c x a b c a b c"  # every word but x lies in a window that occurs twice or more
+    text = "a b c x a b c a b c"  # every word but x lies in a window "a b c"
     one = judge(spark.createDataFrame([(1, text + "\n# |\n# |", "s")], "doc_id int, text string, source string")).first()
     assert (one.n_words, one.word_chars, one.n_symbols, one.n_dup_lines, one.base_failed) == (14, 14, 4, 1, True)
-    assert one.n_repeat_words == 12 or one.n_repeat_words == 9
+    assert one.n_repeat_words == 9
 
 
 def test_a_failing_host_takes_its_documents_along(spark):
