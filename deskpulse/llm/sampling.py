@@ -26,6 +26,6 @@ def sample_groups(ids: DataFrame, group: str, most: int, least: int, seed: int)
     sizes = ids.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
     wanted = max(least, most // max(1, sizes.count()))
     order = F.xxhash64("doc_id", F.lit(seed))
-    thinned = ids.join(F.broadcast(sizes), group).where((F.col("size") < 100 * wanted) | (F.pmod(order, F.floor(F.col("size") / (2 * wanted))) == 0))
+    thinned = ids.join(F.broadcast(sizes), group).where((F.col("size") < 4 * wanted) | (F.pmod(order, F.floor(F.col("size") / (2 * wanted))) == 0))
     best = F.row_number().over(Window.partitionBy(group).orderBy(order, "doc_id"))
     return thinned.select("doc_id", best.alias("place")).where(F.col("place") <= wanted).select("doc_id").distinct()
