@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15 | 3
