@@ -8,8 +8,8 @@ Sets similar to it are settled. The others are compared with those sets only
 whose distance to it differs by no more than two similar sets' distance can (the
 triangle inequality). Regions are never expanded into pairs: tasks get whole
 texts, which take half the room of their sets, and return one link for each set
-they join. A region of more than ``BLOCK``
-sets is dealt over several tasks, one for each pair of its blocks.
+they join. A region of more than ``BLOCK`` sets or ``BLOCK_ELEMENTS`` elements is
+dealt over several tasks, one for each pair of its blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from deskpulse.llm.storage import saved
 from deskpulse.llm.words import list_column, shingle_sets, text_slices
 
 BLOCK = 512
+BLOCK_ELEMENTS = 4 << 20
 
 
 def prefix_length(n: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -34,25 +35,28 @@ def prefix_length(n: int | np.ndarray, percent: int) -> int | np.ndarray:
 
 
 def regions(sets: DataFrame, percent: int) -> DataFrame:
-    """``(pivot, node)``: which sets have to be compared in which pivot's region, the pivot itself included.
+    """``(pivot, node, n)``: which sets have to be compared in which pivot's region, the pivot itself included.
 
-    Left out are sets that share an element with the pivot alone and can't be
-    similar to it by their sizes and the element's place in both (length filter
-    and positional filter).
+    Two similar sets meet at the first element they share. What follows it in each
+    of them bounds how large the other can be (length and positional filters).
+    The sharers of an element are therefore lined up by size and parted wherever no
+    smaller set reaches up to the next one. Each part of two or more has a pivot.
     """
     rows = sets.select("node", "n", F.posexplode("prefix").alias("at", "element"))
     # Size and place travel as one number: these rows are by far the most that are shuffled.
     rows = rows.select("element", "node", (F.shiftleft("n", 32) + F.col("at")).alias("extent"))
-    sharing = Window.partitionBy("element")
-    rows = rows.select("*", F.min(F.struct("node", "extent")).over(sharing).alias("p"), F.count(F.lit(1)).over(sharing).alias("sharers"))
-    rows = rows.filter("sharers > 1 AND node <> p.node")
-    (n, at), (pivot_n, pivot_at) = (
-        (F.shiftright(extent, 32), F.col(extent).bitwiseAND(F.lit((1 << 32) - 1))) for extent in ("extent", "p.extent")
-    )
-    alike = F.least(n, pivot_n) * 100 >= F.greatest(n, pivot_n) * percent
-    alike = alike & (F.least(n - at, pivot_n - pivot_at) * (100 + percent) >= (n + pivot_n) * percent)
-    needed = rows.filter(alike | (F.col("sharers") > 2)).select(F.col("p.node").alias("pivot"), "node").distinct()
-    return needed.select("pivot", F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    by_size = Window.partitionBy("element").orderBy("extent")
+    # Nearly all elements have one set, which is first and last in line.
+    rows = rows.select("*", F.lag("node").over(by_size).alias("before"), F.lead("node").over(by_size).alias("after"))
+    rows = rows.filter("before IS NOT NULL OR after IS NOT NULL").drop("before", "after")
+    rows = rows.select("element", "node", F.shiftright("extent", 32).alias("n"), F.col("extent").bitwiseAND(F.lit((1 << 32) - 1)).alias("at"), "extent")
+    rows = rows.withColumn("reach", F.floor(((F.col("n") - F.col("at")) * (100 + percent) - F.col("n") * percent) / percent + 1e-6))
+    smaller = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("parted", F.coalesce(F.max("reach").over(smaller) < F.col("n"), F.lit(False)).cast("int"))
+    rows = rows.withColumn("part", F.sum("parted").over(by_size.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn("p", F.min(F.struct("node", "n")).over(Window.partitionBy("element", "part")))
+    needed = rows.filter("node <> p.node").select("p", F.struct("node", "n").alias("m")).distinct()
+    return needed.select(F.col("p.node").alias("pivot"), F.explode(F.array("p", "m")).alias("m")).select("pivot", "m.*").distinct()
 
 
 class _Region:
@@ -130,7 +134,9 @@ def similar_pairs(sets: DataFrame, fetch: Callable[[DataFrame], DataFrame], perc
     a link to an earlier one, and no other links are returned.
     """
     members = saved(regions(sets, percent), "regions")
-    sized = members.withColumn("blocks", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("pivot")) / BLOCK).cast("int"))
+    region = Window.partitionBy("pivot")
+    blocks = F.greatest(F.count(F.lit(1)).over(region) / BLOCK, F.sum("n").over(region) / BLOCK_ELEMENTS)
+    sized = members.withColumn("blocks", F.ceil(blocks).cast("int"))
     # A set meets no more pivots than its prefix has elements.
     found = fetch(sized.groupBy("node").agg(F.collect_list(F.struct("pivot", "blocks")).alias("regions")))
     rows = found.select("node", "o1", "o2", "text", F.explode("regions").alias("r")).select("r.*", "node", "o1", "o2", "text")

@@ -12,6 +12,7 @@ from deskpulse.llm.chat_format import rotate_perspectives
 from deskpulse.llm.decontamination import contained_items
 from deskpulse.llm.language_id import identify_languages
 from deskpulse.llm.mixing import draw_without_return, mix_sources
+from deskpulse.llm.near_sets import regions
 from deskpulse.llm.quality_classifier import score_quality
 from deskpulse.llm.quality_rules import judge
 
@@ -87,3 +88,10 @@ def test_quality_measures_equal_brute_force(spark):
         row = found[i]
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == want
         assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
+def test_sets_that_cannot_be_similar_share_no_region(spark):
+    # All sets have the element 7. Only the sets of 20 and 22 can be similar; the other two are too small or too large.
+    sets = [(1, 4, [7]), (2, 20, [7, 8]), (3, 22, [5, 7]), (4, 60, [7, 9])]
+    found = regions(spark.createDataFrame(sets, "node bigint, n bigint, prefix array<bigint>"), 75).collect()
+    assert sorted(map(tuple, found)) == [(2, 2, 20), (2, 3, 22)]
