@@ -9,11 +9,13 @@ do so under a fresh folder inside the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.models import SupportModels
-from deskpulse.operators import approx, backlog, candidates, diagnostics, forecast, identity, labels, marts, mentions, quality, reports
-from deskpulse.plans import build, incremental, loading
-from deskpulse.plans.refresh import MartRefresh
+from deskpulse.operators import approx, backlog, candidates, diagnostics, durations, forecast, identity, labels, marts, mentions, quality, reports
+from deskpulse.operators.staging import stg_tickets as staged_tickets
+from deskpulse.plans import build, history, incremental, loading
+from deskpulse.plans.refresh import MartRefresh, latest_versions
 from deskpulse.session import run_folder, shared_folder, use_utc
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.sources.schemas import TICKET_EXPORTS
@@ -332,6 +334,16 @@ def ticket_backlog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backlog.ticket_backlog_history(_ticket_exports(spark, tables_dir))
 
 
+def resolution_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long tickets of each priority take, from the latest state of every ticket in any export."""
+    exports = _ticket_exports(spark, tables_dir)
+    states = history.full_export_states(models_for(spark, tables_dir).raw.tickets)
+    current = staged_tickets(latest_versions(states.unionByName(exports.select(*states.columns))))
+    last_export = exports.agg(F.max("exported_at")).first()[0]
+    until = F.lit(last_export or history.FULL_EXPORT_AT).cast("timestamp")
+    return durations.resolution_time_curve(current, until)
+
+
 # --- current state, approximations, forecast, label resolution -------------------------
 
 

@@ -14,11 +14,11 @@ from deskpulse.functions.text import WHITESPACE_SQL, trim_lower, trim_ws
 from deskpulse.functions.time import parse_utc_timestamp, whole_hours_between
 
 
-def stg_tickets(raw_tickets: DataFrame) -> DataFrame:
+def stg_tickets(raw_tickets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Normalise the requester email, trim the name, parse both times, derive resolution hours.
 
-    Status, priority, subject, tags and partner label pass unchanged. Unreadable
-    time text fails the job.
+    Status, priority, subject, tags, partner label and any columns to ``keep`` pass
+    unchanged. Unreadable time text fails the job.
     """
     created = parse_utc_timestamp("created_at", "created_at")
     resolved = parse_utc_timestamp("resolved_at", "resolved_at")
@@ -33,6 +33,7 @@ def stg_tickets(raw_tickets: DataFrame) -> DataFrame:
         resolved.alias("resolved_at"),
         "tags",
         "partner_label",
+        *keep,
     ).withColumn("resolution_hours", whole_hours_between("created_at", "resolved_at"))
 
 
@@ -153,3 +154,15 @@ STG_RELATIONSHIP_MANAGERS_SQL = f"WITH {STAGING_CTES_SQL} SELECT * FROM stg_rela
 STG_ENTITIES_SQL = f"WITH {STAGING_CTES_SQL} SELECT * FROM stg_entities"
 STG_PARTNERS_SQL = f"WITH {STAGING_CTES_SQL} SELECT * FROM stg_partners"
 STG_FUND_CLOSES_SQL = f"WITH {STAGING_CTES_SQL} SELECT * FROM stg_fund_closes"
+
+# Every ticket state ever exported, one per ticket and export. The full export repeats tickets: of its rows the one resolved last counts,
+# then the one furthest on, then the one created last.
+TICKET_STATES_CTE_SQL = f"""ticket_states AS (
+  SELECT *, TIMESTAMP '2026-01-01 00:00:00' AS exported_at, -1 AS export_row_id FROM freshdesk_tickets
+  QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY {_sql_utc_timestamp('resolved_at')} DESC NULLS LAST,
+    coalesce(list_position(['open', 'pending', 'resolved', 'closed'], status), 0) DESC, {_sql_utc_timestamp('created_at')} DESC,
+    {sql_lower(sql_trim('requester_email'))} DESC NULLS LAST, {sql_trim('requester_name')} DESC NULLS LAST, subject DESC NULLS LAST,
+    status DESC, priority DESC, tags DESC NULLS LAST, partner_label DESC NULLS LAST) = 1
+  UNION ALL BY NAME
+  SELECT * FROM ticket_exports QUALIFY row_number() OVER (PARTITION BY ticket_id, exported_at ORDER BY export_row_id DESC) = 1
+)"""
