@@ -1,19 +1,18 @@
 """Finding who is behind unattributed tickets: aliases and mistyped forms of known emails.
 
 Unknown and known addresses are never compared one by one. Two texts are one
-edit apart exactly if they become equal once a character is taken out of the longer
-one, or out of the same place of both. Every address is therefore written in all these
-forms, about twice as many as it has characters, and equal forms are joined.
+edit apart only if they become equal once a character is taken out of the longer
+one, or out of both. Every address is therefore written in all these forms, one more
+than it has characters, and addresses with an equal form are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.text import trim_lower
 from deskpulse.operators.identity import INVESTOR, RELATIONSHIP_MANAGER
-from deskpulse.operators.joins import DIRECTORY_BROADCAST_MAX_ROWS, broadcast_if_small
 from deskpulse.operators.staging import sql_lower, sql_trim, STAGING_CTES_SQL
 from deskpulse.session import written_once
 
@@ -30,26 +29,26 @@ def known_emails(stg_investors: DataFrame, stg_rms: DataFrame) -> DataFrame:
     return held.select("email", F.when(F.col("investor"), INVESTOR).otherwise(RELATIONSHIP_MANAGER).alias("candidate_type"))
 
 
-def _forms(address: str, whole: str, shortened: str) -> Column:
-    """Hashes of an address as it is, and with each character taken out: alone, and with its place."""
-    c = F.col(address)
+def _forms(addresses: DataFrame, column: str, key: str) -> DataFrame:
+    """Hashes of each address as it is and with each character taken out, next to the hash of the address."""
+    c = F.col(column)
     places = F.when(F.length(c) > 0, F.sequence(F.lit(1), F.length(c))).otherwise(F.array().cast("array<int>"))
-
-    def without(i: Column) -> Column:
-        return F.concat(F.substring(c, F.lit(1), i - 1), F.substring(c, i + 1, F.length(c)))
-
-    cut = F.transform(places, lambda i: F.xxhash64(F.lit(shortened), without(i)))
-    same_place = F.transform(places, lambda i: F.xxhash64(i, without(i)))
-    return F.explode(F.array_distinct(F.concat(F.array(F.xxhash64(F.lit(whole), c)), cut, same_place)))
+    cut = F.transform(places, lambda i: F.xxhash64(F.concat(F.substring(c, F.lit(1), i - 1), F.substring(c, i + 1, F.length(c)))))
+    return addresses.select(F.xxhash64(c).alias(key), F.explode(F.array_distinct(F.concat(F.array(F.xxhash64(c)), cut))).alias("form"))
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of a ``requester_email`` of ``left`` and an ``email`` of ``right`` that one inserted, deleted or replaced character sets apart."""
-    forms = left.select("requester_email", _forms("requester_email", "left whole", "right whole").alias("form"))
-    known = right.select("email", _forms("email", "right whole", "left whole").alias("form"))
-    pairs = known.join(broadcast_if_small(forms, DIRECTORY_BROADCAST_MAX_ROWS), "form").select("requester_email", "email").distinct()
-    # Equal hashes of different forms would slip in here.
-    return pairs.where(F.levenshtein("requester_email", "email") == 1)
+    """Pairs of a ``requester_email`` of ``left`` and an ``email`` of ``right`` that one inserted, deleted or replaced character sets apart.
+
+    Only hashes travel with the forms; the addresses join them again where forms are equal.
+    """
+    # Spark takes the forms for no larger than the addresses, and would broadcast far too many of them.
+    forms = _forms(left, "requester_email", "requester").hint("merge")
+    fitting = forms.join(_forms(right, "email", "known"), "form").select("requester", "known").distinct()
+    pairs = fitting.join(left.select("requester_email", F.xxhash64("requester_email").alias("requester")), "requester")
+    pairs = pairs.join(right.select("email", F.xxhash64("email").alias("known")), "known").select("requester_email", "email")
+    # Forms may also be equal by taking out characters at different places, or by equal hashes.
+    return pairs.where(F.levenshtein("requester_email", "email") == 1).distinct()
 
 
 def unknown_requester_candidates(tickets: DataFrame, stg_investors: DataFrame, stg_rms: DataFrame) -> DataFrame:

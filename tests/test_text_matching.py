@@ -30,6 +30,13 @@ def test_one_edit_apart_equals_all_pairs(spark):
     assert sorted(found) == sorted((a, b) for a, b in itertools.product(left, right) if _within_one_edit(a, b))
 
 
+def test_forms_of_addresses_are_not_broadcast(spark):
+    left, right = (spark.range(5).selectExpr(f"concat('sender', id, '@x.example') AS {c}") for c in ("requester_email", "email"))
+    plan = one_edit_apart(left, right)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [form" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_candidates_of_aliases_and_typos(spark):
     # Addresses made up for the test.
     investors = spark.createDataFrame([("ann@x.example",), ("ann@x.example",), (None,)], "email string")
