@@ -337,8 +337,14 @@ def ticket_backlog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolution_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long tickets of each priority take, from the latest state of every ticket in any export."""
     exports = _ticket_exports(spark, tables_dir)
-    states = history.full_export_states(models_for(spark, tables_dir).raw.tickets)
-    current = staged_tickets(latest_versions(states.unionByName(exports.select(*states.columns))))
+
+    def without(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.withColumns({c: F.lit(None).cast("string") for c in columns})
+
+    # Who asked and what about only matters for telling which row of a ticket in the full export is the latest; tags and label not even there.
+    states = history.full_export_states(without(models_for(spark, tables_dir).raw.tickets, "tags", "partner_label"))
+    states = states.unionByName(exports.select(*states.columns))
+    current = staged_tickets(latest_versions(without(states, "requester_email", "requester_name", "subject", "tags", "partner_label")))
     last_export = exports.agg(F.max("exported_at")).first()[0]
     until = F.lit(last_export or history.FULL_EXPORT_AT).cast("timestamp")
     return durations.resolution_time_curve(current, until)

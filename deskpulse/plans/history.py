@@ -25,7 +25,8 @@ _TICKET = RAW_SCHEMAS[TICKETS].fieldNames()
 
 def full_export_states(raw_tickets: DataFrame, exported_at: str = FULL_EXPORT_AT) -> DataFrame:
     """The latest raw row of each ticket in the full export, in the form of a nightly export."""
-    stored = raw_tickets.withColumn("stored", F.struct(*_TICKET))
+    # Raw rows are brought together before they are cleaned and compared: they travel once, without their cleaned copies.
+    stored = raw_tickets.repartition("ticket_id").withColumn("stored", F.struct(*_TICKET))
     latest = current_ticket_state(stg_tickets(stored, keep=("stored",)))
     return latest.select("stored.*", F.lit(exported_at).cast("timestamp").alias("exported_at"), F.lit(-1).cast("bigint").alias("export_row_id"))
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from deskpulse.plans.history import one_state_per_export, valid_periods
+from deskpulse.plans.history import full_export_states, one_state_per_export, valid_periods
 
 _COLUMNS = """ticket_id bigint, requester_email string, requester_name string, subject string, status string, priority string,
 created_at string, resolved_at string, tags string, partner_label string, exported_at timestamp, export_row_id bigint"""
@@ -22,3 +22,11 @@ def test_a_late_export_parts_two_equal_states(spark):
 
     assert periods(seen) == [(1, 2, None, "open"), (2, 2, None, "closed")]
     assert periods(seen + late) == [(1, 2, 3, "open"), (1, 3, 4, "pending"), (1, 4, None, "open"), (2, 2, None, "closed")]
+
+
+def test_raw_rows_of_a_full_export_travel_once(spark):
+    rows = [_seen(1, status, 1, 0)[:10] for status in ("closed", "open")] + [_seen(2, "open", 1, 0)[:10]]
+    states = full_export_states(spark.createDataFrame(rows, _COLUMNS.split(", exported_at")[0]))
+    assert sorted((r.ticket_id, r.status) for r in states.collect()) == [(1, "closed"), (2, "open")]
+    plan = states._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.rpartition("Exchange")[2]
