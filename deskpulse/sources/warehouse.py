@@ -76,6 +76,18 @@ class Warehouse:
         self.publish_version(namespace, name, version)
         return self.table(namespace, name)
 
+    def replace_bucketed(self, df: DataFrame, namespace: str, name: str, column: str) -> DataFrame:
+        """Like ``replace_table``, with rows stored by ``column``: joins on it then leave this table's rows where they are.
+
+        ``df`` should come partitioned by ``column``. The name is a view of the newest version, as each may have other buckets.
+        """
+        self.ensure_namespace(namespace)
+        buckets, version = int(self.spark.conf.get("spark.sql.shuffle.partitions")), f"{name}_{uuid.uuid4().hex}"
+        stored = df.write.format("parquet").bucketBy(buckets, column).option("path", f"{self.root}/{namespace}/{name}/{version}")
+        stored.saveAsTable(f"`{namespace}`.`{version}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT * FROM `{namespace}`.`{version}`")
+        return self.table(namespace, name)
+
     def table(self, namespace: str, name: str) -> DataFrame:
         return self.spark.table(f"`{namespace}`.`{name}`")
 

@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from deskpulse.plans.history import full_export_states, one_state_per_export, valid_periods
+from deskpulse.plans.history import TicketHistory, full_export_states, one_state_per_export, valid_periods
+from deskpulse.session import run_folder
+from deskpulse.sources.warehouse import Warehouse
 
 _COLUMNS = """ticket_id bigint, requester_email string, requester_name string, subject string, status string, priority string,
 created_at string, resolved_at string, tags string, partner_label string, exported_at timestamp, export_row_id bigint"""
@@ -30,3 +32,25 @@ def test_raw_rows_of_a_full_export_travel_once(spark):
     assert sorted((r.ticket_id, r.status) for r in states.collect()) == [(1, "closed"), (2, "open")]
     plan = states._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
+def test_exports_only_rewrite_the_tickets_that_they_name(spark):
+    root = run_folder(spark, "history-tests")
+    past = TicketHistory(Warehouse(spark, root))
+
+    def stored():
+        return spark.read.option("recursiveFileLookup", True).schema("ticket_id bigint").parquet(root).count()
+
+    def add(*rows):
+        return sorted((r.ticket_id or 0, r.valid_from.day, r.valid_to and r.valid_to.day, r.status) for r in past.add(spark.createDataFrame(rows, _COLUMNS)).collect())
+
+    full = [_seen(i or None, "open", 1, 0)[:10] for i in range(50)]
+    assert past.start(spark.createDataFrame(full, _COLUMNS.split(", exported_at")[0])).count() == 50
+    before = stored()
+    add(_seen(7, "open", 4, 5), _seen(99, "open", 4, 6))
+    found = add(_seen(7, "closed", 3, 9), _seen(7, "pending", 3, 8))
+    rest = [(i, 1, None, "open") for i in range(50) if i != 7]
+    assert found == sorted([*rest, (7, 1, 3, "open"), (7, 3, 4, "closed"), (7, 4, None, "open"), (99, 4, None, "open")])
+    after = stored()
+    assert before == 50 and after - before < 15
+    assert add(_seen(7, "pending", 3, 8), _seen(7, "open", 4, 5)) == found and stored() == after
