@@ -39,6 +39,10 @@ NULL_TOKENS = (
 )
 
 
+# A file whose cells may hold newlines is read by one task, so exports are written as many files, of some 50 MB for tickets.
+MAX_ROWS_PER_FILE = 250_000
+
+
 def _files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
     """The files of a folder, those with the same header line together."""
     lines = spark.read.text(folder).select(
@@ -82,10 +86,11 @@ def read_csv_export(spark: SparkSession, folder: str, table: str, multiline: boo
     return reduce(DataFrame.unionByName, [read(files) for files in _files_by_header(spark, folder) or [[folder]]])
 
 
-def write_csv_export(df: DataFrame, folder: str) -> None:
-    """Write a table as a CSV export: header, quoted where needed, nulls as empty cells."""
+def write_csv_export(df: DataFrame, folder: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+    """Write a table as a CSV export: header, quoted where needed, nulls as empty cells, in files of bounded length."""
     (
         df.write.option("header", True)
+        .option("maxRecordsPerFile", max_rows_per_file)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

@@ -8,7 +8,7 @@ from deskpulse.functions.time import parse_utc_timestamp
 from deskpulse.operators.labels import partner_label_resolution
 from deskpulse.operators.ordering import number_rows
 from deskpulse.session import run_folder
-from deskpulse.sources.csv_exports import read_csv_export
+from deskpulse.sources.csv_exports import read_csv_export, write_csv_export
 from deskpulse.sources.warehouse import Warehouse
 
 
@@ -42,6 +42,13 @@ def test_each_csv_file_binds_by_its_own_header(spark, tmp_path):
     assert [(r.partner_id, r.partner_name) for r in rows] == [("P1", "Alder"), ("P2", "Birch")]
 
 
+def test_long_csv_exports_are_many_files(spark, tmp_path):
+    partners = spark.range(5).coalesce(1).selectExpr("concat('P', id) AS partner_id", "'two\\nlines' AS partner_name", "'family_office' AS partner_type")
+    write_csv_export(partners, f"{tmp_path}/export", max_rows_per_file=2)
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 3
+    assert sorted(map(tuple, read_csv_export(spark, f"{tmp_path}/export", "platform_partners").collect())) == sorted(map(tuple, partners.collect()))
+
+
 def test_time_text_with_a_final_newline_is_refused(spark):
     row = spark.createDataFrame([("2024-01-01 00:00:00\n",)], "t string")
     with pytest.raises(PySparkException):
