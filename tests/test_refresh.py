@@ -51,7 +51,8 @@ NIGHTS = [
 
 def _warehouse(spark):
     for table in spark.catalog.listTables("analytics") if spark.catalog.databaseExists("analytics") else []:
-        spark.sql(f"DROP TABLE analytics.{table.name}")
+        if not table.isTemporary:  # session views are listed in every namespace
+            spark.sql(f"DROP TABLE analytics.{table.name}")
     return Warehouse(spark, run_folder(spark, "refresh-tests"))
 
 
