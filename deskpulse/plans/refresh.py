@@ -132,17 +132,17 @@ class MartRefresh:
         kept = stored.join(replaced, "ticket_id", "left_anti").select(*stored.columns)
         return kept.unionByName(latest_versions(versions).select(*stored.columns))
 
-    def _resolved(self, tickets: DataFrame) -> DataFrame:
-        models = SupportModels(self.raw.replace(tickets=tickets))
-        return written_once(models.tickets_resolved, "refresh-tickets")
+    def _rolled_up(self, models: SupportModels) -> DataFrame:
+        """The models' tickets counted per requester and per day, in one pass."""
+        return written_once(marts.ticket_rollup(models.tickets_resolved), "refresh-tickets")
 
     # --- building and merging ----------------------------------------------------------
 
     def build(self) -> None:
         """Build both marts from all tickets of ``raw``, forgetting earlier batches."""
         m = self._directories
-        requesters = written_once(marts.requester_rollup(m.tickets_resolved), "refresh-requesters")
-        days = written_once(marts.daily_labelled_counts(m.tickets_resolved), "refresh-days")
+        counted = self._rolled_up(m)
+        requesters, days = marts.requester_rollup(counted), marts.daily_labelled_counts(counted)
         tables = {
             INVESTOR_MART: marts.investor_support_activity_from_rollup(m.investors_enriched, requesters),
             PRESSURE_MART: marts.fund_close_pressure_from_days(m.stg_fund_closes, days),
@@ -183,8 +183,8 @@ class MartRefresh:
         return True
 
     def _apply(self, parts: list[tuple], merged: tuple, gone: DataFrame | None, come: DataFrame) -> None:
-        come = self._resolved(come)
-        gone = come.limit(0) if gone is None else self._resolved(gone)
+        come = self._rolled_up(SupportModels(self.raw.replace(tickets=come)))
+        gone = come.limit(0) if gone is None else self._rolled_up(SupportModels(self.raw.replace(tickets=gone)))
         batches = [*(p for p in parts if p[0] in (ADDED, VERSIONS)), merged]
         requesters, touched = self._requesters(parts, batches, gone, come)
         days, changed_days = self._days(parts, gone, come)

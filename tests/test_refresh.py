@@ -9,6 +9,7 @@ import pytest
 from support_desk_rows import GOLDEN_TICKETS
 
 from deskpulse.models import SupportModels
+from deskpulse.operators import marts
 from deskpulse.plans.refresh import STATE, MartRefresh, latest_versions
 from deskpulse.session import run_folder
 from deskpulse.sources.schemas import RAW_SCHEMAS, TICKETS
@@ -63,6 +64,30 @@ def _merged(tickets, exports):
     return [t for t in tickets if t[0] not in last] + list(last.values())
 
 
+def test_a_build_reads_the_tickets_once(spark, golden):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    tickets = spark.createDataFrame(spark.sparkContext.parallelize(GOLDEN_TICKETS).map(counted), RAW_SCHEMAS[TICKETS])
+    MartRefresh(golden.replace(tickets=tickets), _warehouse(spark)).build()
+    assert read.value == len(GOLDEN_TICKETS)
+
+
+def test_rollups_from_one_pass_equal_those_from_tickets(spark, golden):
+    """Also of repeated tickets and of those without a label, a creation time or a known sender."""
+    odd = [_ticket(1), _ticket(1), _ticket(30, created_at=None), _ticket(31, partner_label=None), _ticket(32, requester_email=None)]
+    odd += [_ticket(33, created_at=None, partner_label=None), _ticket(34, status=None, priority=None, resolved_at=None)]
+    for rows in ([*GOLDEN_TICKETS, *odd], []):
+        resolved = SupportModels(golden.replace(tickets=spark.createDataFrame(rows, RAW_SCHEMAS[TICKETS]))).tickets_resolved
+        counted = marts.ticket_rollup(resolved)
+        for rollup in (marts.requester_rollup, marts.daily_labelled_counts):
+            assert rollup(counted).columns == rollup(resolved).columns
+            assert _bag(rollup(counted)) == _bag(rollup(resolved))
+
+
 def test_refreshed_marts_equal_a_rebuild(spark, golden):
     """In two runs that share rows, neither in the order of export."""
     refresh = MartRefresh(golden, _warehouse(spark))
