Read the tickets once when both marts are published

Symptom: mart_publish_recovery, like every publish of both marts, read all tickets once for each mart; repeating a stopped publish read them again for the second one.
Evidence: with 2.05 million tickets, four scans of the ticket table took 46 of some 67 seconds of task time. Each parsed ticket times and looked up senders.
Fix: publish_marts counts the tickets for both marts in one pass and keeps the counts with the models, so that a repeated publish of the same models takes them as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1225 -> 1156 s, shuffle 4.05 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.45 GB, longest task 16 -> 29 s, peak JVM execution memory of a task 273 -> 275 MB; at 6 GB of input CPU 6469 -> 5072 s, shuffle 29.34 -> 26.33 GB, spill 0.00 -> 0.00 GB, read 23.13 -> 15.18 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1588 -> 1208 s, shuffle 3.98 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.30 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 340 -> 306 MB.

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from deskpulse.operators import enrichment, identity, marts, staging
+from deskpulse.session import written_once
 from deskpulse.sources.tables import RawTables
 
 
@@ -75,15 +76,24 @@ class SupportModels:
     def rm_ticket_attribution(self) -> DataFrame:
         return marts.rm_ticket_attribution(self.tickets_resolved, self.investors_enriched)
 
+    @cached_property
+    def _mart_tickets(self) -> DataFrame:
+        return self.tickets_resolved
+
+    def roll_up_tickets(self) -> None:
+        """Count the tickets for both marts in one pass, and keep the counts; worth it where both are built."""
+        if "_mart_tickets" not in vars(self):
+            self._mart_tickets = written_once(marts.ticket_rollup(self.tickets_resolved), "ticket-rollup")
+
     @cached_property
     def investor_support_activity(self) -> DataFrame:
         return marts.investor_support_activity_from_rollup(
-            self.investors_enriched, marts.requester_rollup(self.tickets_resolved)
+            self.investors_enriched, marts.requester_rollup(self._mart_tickets)
         )
 
     @cached_property
     def fund_close_pressure(self) -> DataFrame:
-        return marts.fund_close_pressure(self.stg_fund_closes, self.tickets_resolved)
+        return marts.fund_close_pressure(self.stg_fund_closes, self._mart_tickets)
 
     def relation(self, name: str) -> DataFrame:
         """A relation by its model name (``stg_tickets`` .. ``fund_close_pressure``)."""

@@ -101,6 +101,7 @@ def publish_marts(models: SupportModels, warehouse: Warehouse, namespace: str =
     writing leaves both as they were, and can simply be run again.
     """
     warehouse.ensure_namespace(namespace)
+    models.roll_up_tickets()
     versions = {table: warehouse.write_version(models.relation(model), namespace, table) for model, table in MART_TABLES.items()}
     for table, version in versions.items():
         warehouse.publish_version(namespace, table, version)

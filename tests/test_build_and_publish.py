@@ -13,7 +13,7 @@ from deskpulse.plans import build, loading
 from deskpulse.plans.views import VIEW_NAMES
 from deskpulse.session import shared_folder
 from deskpulse.sources.csv_exports import read_csv_export, write_csv_export
-from deskpulse.sources.schemas import RAW_TABLE_NAMES, TICKETS
+from deskpulse.sources.schemas import RAW_SCHEMAS, RAW_TABLE_NAMES, TICKETS
 from deskpulse.sources.tables import read_raw_tables
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming.tickets import latest_per_key
@@ -108,6 +108,26 @@ def test_publish_views_and_marts(spark, golden):
     assert len(_versions(wh.root, "analytics", "mart_fund_close_pressure")) == 1
 
 
+def test_publishing_both_marts_reads_the_tickets_once(spark, golden):
+    """Also when a publish is repeated, and with a ticket that comes twice and one without a sender, creation time and label."""
+    rows = golden.tickets.collect()
+    rows += [rows[0], (99, None, None, None, "open", "high", None, None, None, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    tickets = spark.createDataFrame(spark.sparkContext.parallelize(rows).map(counted), RAW_SCHEMAS[TICKETS])
+    warehouse, models = Warehouse(spark, _folder(spark, "once")), SupportModels(golden.replace(tickets=tickets))
+    build.publish_marts(models, warehouse, "once")
+    build.publish_marts(models, warehouse, "once")
+    assert read.value == len(rows)
+    alone = SupportModels(golden.replace(tickets=spark.createDataFrame(rows, RAW_SCHEMAS[TICKETS])))
+    for model, table in build.MART_TABLES.items():
+        assert sorted(map(str, warehouse.table("once", table).collect())) == sorted(map(str, alone.relation(model).collect()))
+
+
 def test_warehouse_build_on_clean_and_dirty_input(spark, golden):
     wh = Warehouse(spark, _folder(spark, "build"))
     clean = rows_by(build.warehouse_build(SupportModels(golden), wh), "model")
