@@ -79,6 +79,7 @@ def tickets_resolved(
     hot_emails: list | None = None,
     hot_share: float | None = None,
     max_broadcast_rows: int = DIRECTORY_BROADCAST_MAX_ROWS,
+    directory_fits: bool | None = None,
 ) -> DataFrame:
     """One row per (ticket row, matching directory row); unmatched tickets once as ``unknown``.
 
@@ -86,6 +87,7 @@ def tickets_resolved(
     rows; otherwise the tickets' hot sender addresses are salted. ``hot_emails``
     gives them; when None they are found with one frequent-items pass, as those with
     at least ``hot_share`` of the tickets, by default an even share of a partition.
+    ``directory_fits`` says whether the directory can be broadcast; when None its rows are counted.
     """
     directory = requester_directory(stg_investors, stg_rms)
     joined = directory_join(
@@ -98,6 +100,7 @@ def tickets_resolved(
         hot=hot_emails,
         max_broadcast_rows=max_broadcast_rows,
         hot_share=hot_share,
+        small_fits=directory_fits,
     )
     return joined.select(
         *STG_TICKET_COLUMNS,

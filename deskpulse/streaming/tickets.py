@@ -72,8 +72,16 @@ def resolve_stream(
     tasks; a restart takes in senders that became busy since.
     """
     emails = stg_investors.select("email").unionByName(stg_rms.select("email"))
-    hot = [] if incoming is None or row_count_at_most(emails, max_broadcast_rows) else busy_senders(raw_tickets.sparkSession, incoming)
-    return tickets_resolved(stg_tickets(raw_tickets), stg_investors, stg_rms, hot_emails=hot, max_broadcast_rows=max_broadcast_rows)
+    fits = row_count_at_most(emails, max_broadcast_rows)
+    hot = [] if incoming is None or fits else busy_senders(raw_tickets.sparkSession, incoming)
+    return tickets_resolved(
+        stg_tickets(raw_tickets),
+        stg_investors,
+        stg_rms,
+        hot_emails=hot,
+        max_broadcast_rows=max_broadcast_rows,
+        directory_fits=fits or None,  # the directory has no more rows than there are emails, but may have fewer
+    )
 
 
 def _run(writer, checkpoint: str) -> None:

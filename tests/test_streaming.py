@@ -11,7 +11,7 @@ from deskpulse.models import SupportModels
 from deskpulse.operators import diagnostics, reports
 from deskpulse.operators.joins import SALT_COL
 from deskpulse.session import shared_folder
-from deskpulse.sources.schemas import RAW_SCHEMAS, TICKETS
+from deskpulse.sources.schemas import INVESTORS, RAW_SCHEMAS, TICKETS
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming import tickets as streaming
 
@@ -98,3 +98,22 @@ def test_busy_senders_are_spread_in_streams_with_large_directories(spark, golden
     assert SALT_COL in plan and "a@example.com" in plan
     got = streaming.stream_tickets_resolved(resolved, f"{run}/sink", f"{run}/ck")
     assert _bag(got) == _bag(SupportModels(golden.replace(tickets=spark.createDataFrame(rows, RAW_SCHEMAS[TICKETS]))).tickets_resolved)
+
+
+def test_a_stream_counts_small_directories_once(spark, golden):
+    """Rows stay those of the batch, also with investors without an address, ones that share one, and repeated tickets."""
+    investors = [*golden.investors.collect(), ("I8", 108, None, "No Address", "E1", "GB", None, None), ("I9", 109, "a@example.com", "Same Address", "E2", "GB", None, "RM2")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    held = spark.createDataFrame(spark.sparkContext.parallelize(investors).map(counted), RAW_SCHEMAS[INVESTORS])
+    m = SupportModels(golden.replace(investors=held, tickets=golden.tickets.union(golden.tickets.limit(2))))
+    resolved = streaming.resolve_stream(m.raw.tickets, m.stg_investors, m.stg_relationship_managers)
+    assert read.value == len(investors)
+    emails = len(investors) + golden.relationship_managers.count()
+    for limit in (emails - 1, 1):  # too many emails, but a directory that fits; neither fits
+        other = streaming.resolve_stream(m.raw.tickets, m.stg_investors, m.stg_relationship_managers, max_broadcast_rows=limit)
+        assert sorted(map(str, other.collect())) == sorted(map(str, resolved.collect())) == sorted(map(str, m.tickets_resolved.collect()))
